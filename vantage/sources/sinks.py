@@ -39,3 +39,14 @@ def read_partitioned(spark, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def has_table(spark, path: str) -> bool:
+    """True when ``path`` holds a readable parquet table (a missing path is no table)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
