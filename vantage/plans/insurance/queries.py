@@ -378,3 +378,103 @@ def raw_source_load_query(spark: SparkSession, root: str) -> DataFrame:
     from vantage.sources.catalog import raw_source_load
 
     return raw_source_load(spark, root)
+
+
+# ---------------------------------------------------------------- the monthly job
+
+
+def policy_facts_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """The 79-column policy fact at D (detail feeds absent from ``root`` default to 0)."""
+    from vantage.plans.insurance import facts
+
+    src = _src(spark, root)
+    return facts.policy_facts(_cancellations(src, dates), src.prod_category, src.claim_feed, dates)
+
+
+def customer_month_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Per spine customer: the 113 current-month aggregates over its fact rows."""
+    from vantage.plans.insurance import monthly
+
+    src = _src(spark, root)
+    return monthly.customer_month(src.client_base, monthly.monthly_facts(src, dates), dates)
+
+
+def customer_claim_features_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Per spine customer: last month's reported, occurred, denied and paid claims and payout."""
+    cols = ("c_claim_ins_m", "c_event_ins_m", "c_claim_denied_ins_m", "c_payout_ins_m", "sum_payout_ins_m")
+    return customer_month_query(spark, root, dates).select("month_id", "customerid", *cols)
+
+
+def _history(spark: SparkSession, root: str, dates: RunDates, offsets: list[int]) -> DataFrame:
+    """Stored feature months ``D + offset`` built by a backfill into a new table; returns the stored table."""
+    from vantage.plans.insurance import monthly
+
+    src = _src(spark, root)
+    path = monthly.default_store(spark)
+    monthly.backfill(src, [monthly.month_dates(dates, n) for n in offsets], path)
+    return monthly.read_history(spark, path)
+
+
+def prev_month_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Active policy count one month before D, read from a stored feature month built from ``root``."""
+    from vantage.plans.insurance import monthly
+
+    return monthly.prev_month(_history(spark, root, dates, [-1]), dates)
+
+
+def prev_quarter_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Active yearly premium three months before D, read from a stored feature month built from ``root``."""
+    from vantage.plans.insurance import monthly
+
+    return monthly.prev_quarter(_history(spark, root, dates, [-3]), dates)
+
+
+def history_quarter_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Ten aggregates over the two stored months before D (both months backfilled from ``root``)."""
+    from vantage.plans.insurance import monthly
+
+    return monthly.history_quarter(_history(spark, root, dates, [-2, -1]), dates)
+
+
+def history_year_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Eleven aggregates over the eleven stored months before D (all backfilled from ``root``)."""
+    from vantage.plans.insurance import monthly
+
+    return monthly.history_year(_history(spark, root, dates, list(range(-11, 0))), dates)
+
+
+def feature_assembly_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """The 141 ordered features at D, assembled over the three stored months before it."""
+    from vantage.plans.insurance import monthly
+
+    history = _history(spark, root, dates, [-3, -2, -1])
+    return monthly.insurance_features(_src(spark, root), dates, history)
+
+
+def insurance_features_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """The whole monthly job at D, stored as month partition ``yyyyMM`` and read back."""
+    from vantage.plans.insurance import monthly
+
+    src = _src(spark, root)
+    return monthly.run_month(src, dates, monthly.default_store(spark))
+
+
+def insurance_features_backfill_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """The monthly job for the quarter ending at D, oldest month first, every month stored and read back."""
+    return _history(spark, root, dates, [-2, -1, 0])
+
+
+def insurance_features_restart_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """A backfill whose last month is run twice, as a resumed run does; the stored table is read back.
+
+    The second run of D replaces its partition instead of adding to it, so
+    the table holds each (month, customer) row exactly as one clean run.
+    """
+    from vantage.plans.insurance import monthly
+
+    src = _src(spark, root)
+    path = monthly.default_store(spark)
+    months = [monthly.month_dates(dates, -1), dates]
+    monthly.backfill(src, months, path)
+    monthly.run_month(src, dates, path)
+    return monthly.read_history(spark, path)
