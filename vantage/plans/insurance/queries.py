@@ -478,3 +478,52 @@ def insurance_features_restart_query(spark: SparkSession, root: str, dates: RunD
     monthly.backfill(src, months, path)
     monthly.run_month(src, dates, path)
     return monthly.read_history(spark, path)
+
+
+# ---------------------------------------------------------------- streams and stored links
+
+
+def _stream(spark: SparkSession, root: str, table: str):
+    from vantage.config import scratch_path
+    from vantage.sources.catalog import table_path
+    from vantage.sources.schemas import SCHEMAS
+    from vantage.streaming.feeds import StreamPaths, stream_source
+
+    source = stream_source(spark, table_path(root, table), SCHEMAS[table])
+    return source, StreamPaths(scratch_path(spark, f"stream-{table}"))
+
+
+def claims_stream_monthly_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per policy number and report month, count and payout of claim rows that arrived on time."""
+    from vantage.streaming.feeds import claims_stream_monthly
+
+    source, paths = _stream(spark, root, "claim_feed")
+    return claims_stream_monthly(spark, source, paths)
+
+
+def claims_stream_dedup_query(spark: SparkSession, root: str) -> DataFrame:
+    """The claim feed ingested as a stream with exact repeated rows dropped."""
+    from vantage.streaming.feeds import claims_stream_dedup
+
+    source, paths = _stream(spark, root, "claim_feed")
+    return claims_stream_dedup(spark, source, paths)
+
+
+def cancel_stream_upsert_query(spark: SparkSession, root: str) -> DataFrame:
+    """Latest delivered cancellation date per policy number and feed, upserted from a stream."""
+    from vantage.streaming.feeds import cancel_stream_upsert
+
+    source, paths = _stream(spark, root, "cancel_feed")
+    return cancel_stream_upsert(spark, source, paths)
+
+
+def life_assured_links_store_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Life-assured links stored per as-of date for D, the month before and D again (a rerun)."""
+    from vantage.config import scratch_path
+    from vantage.plans.insurance.monthly import month_dates
+
+    src = _src(spark, root)
+    path = scratch_path(spark, "life-assured-links")
+    for d in (dates, month_dates(dates, -1), dates):
+        roles.store_links(roles.life_assured_links(src, d), d, path)
+    return roles.read_links(spark, path)

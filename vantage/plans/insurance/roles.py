@@ -152,3 +152,17 @@ def household_groups(party_rltd: DataFrame, dates: RunDates) -> DataFrame:
     return cc.select(
         F.col("node").alias("party_id"), F.col("component").alias("group_id"), F.col("size").alias("group_size")
     )
+
+
+def store_links(links: DataFrame, dates: RunDates, path: str) -> None:
+    """Store one run's links under ``as_of_dt = D``, replacing that date's rows on a rerun."""
+    from vantage.sources.sinks import write_partitions
+
+    out = links.select(F.lit(dates.as_of).alias("as_of_dt"), "cont_acct", "customerid")
+    write_partitions(out, path, "as_of_dt")
+
+
+def read_links(spark, path: str) -> DataFrame:
+    """The stored links table: (as_of_dt, cont_acct, customerid)."""
+    stored = spark.read.parquet(path)
+    return stored.select(F.col("as_of_dt").cast("date").alias("as_of_dt"), "cont_acct", "customerid")

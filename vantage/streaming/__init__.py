@@ -1 +1 @@
-"""Incremental ingestion of the claim and cancellation feeds with Structured Streaming."""
+"""Incremental ingestion of the feeds: on-time claim counts, exact-repeat removal and cancellation upserts."""
