@@ -52,7 +52,8 @@ class Feature:
 
     ``kind`` is ``"sum"`` for additive aggregates (repeated spine rows
     multiply them), ``"cap"`` for recency features (default CAP for customers
-    without facts) and ``"other"`` for maxima, minima, means and ratios.
+    without facts), ``"distinct"`` for a count of distinct non-NULL values of
+    ``expr`` and ``"other"`` for maxima, minima, means and ratios.
     """
 
     name: str
@@ -109,7 +110,7 @@ def month_features(dates: RunDates) -> list[Feature]:
             "cap",
             "int",
         ),
-        Feature("c_total_ins", F.count_distinct(_c("cont_acct"))),
+        Feature("c_total_ins", F.col("cont_acct"), "distinct"),
         total(_nvl("i_canceled"), "c_canceled_total_ins"),
         top(_nvl("i_canceled"), "i_canceled_ins"),
         total(_nvl("household_property_ins_west"), "c_household_property_west_ins"),
@@ -161,7 +162,7 @@ def month_features(dates: RunDates) -> list[Feature]:
         total(F.when(active & (_c("i_nonlife_ins") == 0), premium).otherwise(money0), "sum_payment_year_life_ins", SUM_MONEY),
         total(F.when(active & (_c("i_nonlife_ins") == 1), premium).otherwise(money0), "sum_payment_year_nonlife_ins", SUM_MONEY),
         total(F.when(active, F.coalesce(_c("num_payment_year"), F.lit(0))).otherwise(0), "c_payment_year_ins", "decimal(38,0)"),
-        Feature("c_prod_ins", F.count_distinct(_c("prod_src_val"))),
+        Feature("c_prod_ins", F.col("prod_src_val"), "distinct"),
     ]
     for line, col in LINE_FLAG.items():
         f.append(total(F.when((_c(col) == 1) & active, premium).otherwise(money0), f"payment_{line}_ins", SUM_MONEY))
@@ -262,7 +263,11 @@ def customer_month(client_base: DataFrame, facts: DataFrame, dates: RunDates) ->
     rows would.  Customers without facts get 0, or CAP for recency features.
     """
     specs = month_features(dates)
-    per_customer = facts.groupBy("customerid").agg(*[s.expr.alias(s.name) for s in specs])
+    plain = [x for x in specs if x.kind != "distinct"]
+    per_customer = facts.groupBy("customerid").agg(*[x.expr.alias(x.name) for x in plain])
+    for x in specs:
+        if x.kind == "distinct":
+            per_customer = per_customer.join(distinct_count(facts, x.expr, x.name), "customerid", "left")
     spine = (
         roles.customer_spine(client_base, dates)
         .groupBy("customerid")
@@ -279,6 +284,18 @@ def customer_month(client_base: DataFrame, facts: DataFrame, dates: RunDates) ->
     return joined.select(*cols)
 
 
+def distinct_count(facts: DataFrame, value: Column, name: str) -> DataFrame:
+    """Distinct non-NULL ``value`` per customer, as two grouped aggregates.
+
+    Reducing to distinct (customer, value) pairs first is a partial
+    aggregate on the pair, so a customer with very many rows is combined
+    map-side; keeping it out of the wide aggregate avoids the row-multiplying
+    ``Expand`` that several distinct counts in one aggregate need.
+    """
+    pairs = facts.select("customerid", value.alias("__v")).where(F.col("__v").isNotNull()).distinct()
+    return pairs.groupBy("customerid").agg(F.count(F.lit(1)).alias(name))
+
+
 # ---------------------------------------------------------------- history reads
 
 
