@@ -44,8 +44,8 @@ def policy_number_map(cont: DataFrame, cont_rltd: DataFrame) -> DataFrame:
 def open_flag(status: Column) -> Column:
     """1 unless the status is the cancelled text or missing.
 
-    The three "not yet verified / faulty / returned" statuses count as open,
-    as in the job this replaces (its list of them lacked separating commas).
+    The three "not yet verified / faulty / returned" statuses count as open:
+    the feature definitions treat only a cancelled or missing status as closed.
     """
     return flag(~status.isin(K.CANCELLED_STATUS))
 
