@@ -382,47 +382,49 @@ FEATURE_COLUMNS: tuple[str, ...] = ("month_id", "customerid") + MONTH_COLUMNS +
 
 def empty_history(spark: SparkSession) -> DataFrame:
     """A typed feature table with no rows: the history before the first stored month."""
-    return spark.createDataFrame([], feature_schema(spark))
+    return spark.createDataFrame([], feature_ddl())
 
 
-def feature_schema(spark: SparkSession):
-    from pyspark.sql.types import StructField, StructType
+_TYPES: dict[str, str] = {}
 
-    types = {"month_id": "int", "customerid": "bigint"}
-    for s in month_features(RunDates()):
-        types[s.name] = s.dtype
-    for c in HISTORY_COLUMNS:
-        types[c] = "int"
-    for c in ("c_opened_ins", "c_claim_ins_q", "c_claim_ins_y", "sum_duration_travel_ins_y",
-              "i_claim_denied_ins_q", "i_claim_denied_ins_y"):
-        types[c] = "bigint"
-    types["sum_payout_ins_q"] = types["sum_payout_ins_y"] = "decimal(38,2)"
-    types["rel_change_payment_year_ins_q"] = "double"
-    from pyspark.sql.types import _parse_datatype_string
 
-    return StructType([StructField(c, _parse_datatype_string(types[c]), True) for c in FEATURE_COLUMNS])
+def feature_types() -> dict[str, str]:
+    """Declared type of every feature column (computed once per process, kept as type names)."""
+    if not _TYPES:
+        types = {"month_id": "int", "customerid": "bigint"}
+        for x in month_features(RunDates()):
+            types[x.name] = x.dtype
+        for c in HISTORY_COLUMNS:
+            types[c] = "int"
+        for c in ("c_opened_ins", "c_claim_ins_q", "c_claim_ins_y", "sum_duration_travel_ins_y",
+                  "i_claim_denied_ins_q", "i_claim_denied_ins_y"):
+            types[c] = "bigint"
+        types["sum_payout_ins_q"] = types["sum_payout_ins_y"] = "decimal(38,2)"
+        types["rel_change_payment_year_ins_q"] = "double"
+        _TYPES.update(types)
+    return dict(_TYPES)
 
 
-def assemble(
-    month: DataFrame,
-    history: DataFrame,
-    key_employee: DataFrame,
-    life_assured: DataFrame,
-    dates: RunDates,
-) -> DataFrame:
+def feature_ddl() -> str:
+    """The feature table's schema as a DDL string, in column order."""
+    types = feature_types()
+    return ", ".join(f"`{c}` {types[c]}" for c in FEATURE_COLUMNS)
+
+
+def assemble(month: DataFrame, history: DataFrame, role_flags: DataFrame, dates: RunDates) -> DataFrame:
     """The 141 named, ordered feature columns.
 
     Every joined frame is one row per customer (history aggregates are
-    grouped first; the role flags are distinct), so the left joins keep one
-    row per spine customer.  A missing history month counts as 0.
+    grouped first; ``role_flags`` has one row per flagged customer with
+    ``i_key_employee_ins`` and ``i_life_assured_ins``), so the left joins keep
+    one row per spine customer.  A missing history month counts as 0.
     """
     pm = prev_month(history, dates)
     pq = prev_quarter(history, dates)
     hq = history_quarter(history, dates)
     hy = history_year(history, dates)
     j = (
-        month.join(key_employee, "customerid", "left")
-        .join(life_assured, "customerid", "left")
+        month.join(role_flags, "customerid", "left")
         .join(pm, "customerid", "left")
         .join(pq, "customerid", "left")
         .join(hq, "customerid", "left")
@@ -469,7 +471,7 @@ def assemble(
         "i_key_employee_ins": z("i_key_employee_ins"),
         "i_life_assured_ins": z("i_life_assured_ins"),
     }
-    schema = {f.name: f.dataType for f in feature_schema(month.sparkSession).fields}
+    schema = feature_types()
     out = [c(x) for x in ("month_id", "customerid") + MONTH_COLUMNS]
     out += [hist[x].cast(schema[x]).alias(x) for x in HISTORY_COLUMNS]
     return j.select(*out)
@@ -508,11 +510,20 @@ def insurance_features(
     spark = src.spark
     history = empty_history(spark) if history is None else history
     staged = staged_once(src, dates)
-    facts = monthly_facts(src, dates, feeds_, cards, services, staged)
+    facts = stored_facts(monthly_facts(src, dates, feeds_, cards, services, staged))
     month = customer_month(src.client_base, facts, dates)
-    life = roles.role_flag(roles.life_assured_links(src, dates), staged, dates, "i_life_assured_ins")
-    key = roles.role_flag(roles.company_paid_links(src, dates), staged, dates, "i_key_employee_ins")
-    return assemble(month, history, key, life, dates)
+    return assemble(month, history, roles.role_flags(src, staged, dates), dates)
+
+
+def stored_facts(facts: DataFrame) -> DataFrame:
+    """The fact rows stored once for their three consumers, policy numbers as tokens.
+
+    The roll-up only counts distinct policy numbers, which tokens preserve,
+    so the clear numbers are never written.
+    """
+    from vantage.functions.protect import protect_column, run_key
+
+    return materialize(protect_column(facts, "cont_acct", run_key()))
 
 
 def staged_once(src: Sources, dates: RunDates) -> DataFrame:
@@ -548,7 +559,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
     if not has_table(spark, path):
         return empty_history(spark)
-    stored = spark.read.schema(feature_schema(spark)).parquet(path)
+    stored = spark.read.schema(feature_ddl()).parquet(path)
     return stored.select(*FEATURE_COLUMNS)
 
 

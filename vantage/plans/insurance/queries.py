@@ -396,7 +396,9 @@ def customer_month_query(spark: SparkSession, root: str, dates: RunDates = DEFAU
     from vantage.plans.insurance import monthly
 
     src = _src(spark, root)
-    return monthly.customer_month(src.client_base, monthly.monthly_facts(src, dates), dates)
+    staged = monthly.staged_once(src, dates)
+    facts = monthly.stored_facts(monthly.monthly_facts(src, dates, staged=staged))
+    return monthly.customer_month(src.client_base, facts, dates)
 
 
 def customer_claim_features_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:

@@ -107,6 +107,35 @@ def role_flag(links: DataFrame, staged: DataFrame, dates: RunDates, name: str) -
     return links.join(keys, "cont_acct", "left_semi").select("customerid").distinct().withColumn(name, F.lit(1))
 
 
+def role_flags(src: Sources, staged: DataFrame, dates: RunDates) -> DataFrame:
+    """Per customer: ``i_life_assured_ins`` and ``i_key_employee_ins`` in one pass.
+
+    Life-assured links carry a flag for contracts with a company payer, so
+    both flags come from one semi-join against the policy numbers in force
+    and one grouped maximum, instead of two separate link computations.
+    """
+    companies = src.party.where(F.col("party_subtp_cd") == K.COMPANY).select("party_id")
+    paid = (
+        _valid_roles(src, dates, K.ROLE_PAYER)
+        .join(companies, "party_id", "left_semi")
+        .select("cont_id")
+        .distinct()
+        .withColumn("company_paid", F.lit(1))
+    )
+    linked = (
+        assured_people(src, dates)
+        .join(policy_numbers(src), "cont_id")
+        .join(paid, "cont_id", "left")
+        .select("cont_acct", "customerid", F.coalesce("company_paid", F.lit(0)).alias("company_paid"))
+    )
+    keys = in_force(staged, dates).select("cont_acct").where(F.col("cont_acct").isNotNull()).distinct()
+    hits = linked.join(keys, "cont_acct", "left_semi")
+    return hits.groupBy("customerid").agg(
+        F.max("company_paid").cast("int").alias("i_key_employee_ins"),
+        F.lit(1).alias("i_life_assured_ins"),
+    )
+
+
 def role_pairs(party_cont: DataFrame, dates: RunDates) -> DataFrame:
     """Holder and payer at D on the same contract, and whether they are the same party."""
     valid = as_of(party_cont, dates.as_of, "party_cont_start_dt", "party_cont_end_dt")

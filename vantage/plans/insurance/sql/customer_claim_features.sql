@@ -1,0 +1,10 @@
+WITH {staged},
+b AS (SELECT month_id, customerid FROM client_base WHERE month_id = 202406)
+SELECT min(b.month_id)::INT AS month_id, b.customerid,
+       (sum(coalesce(i.hlasenie_pu, 0)))::BIGINT AS c_claim_ins_m,
+       (sum(coalesce(i.vznik_pu, 0)))::BIGINT AS c_event_ins_m,
+       (sum(coalesce(i.nelikvidna_pu, 0)))::BIGINT AS c_claim_denied_ins_m,
+       (sum(CASE WHEN coalesce(i.plnenie_pu, 0) > 0 THEN 1 ELSE 0 END))::BIGINT AS c_payout_ins_m,
+       sum(coalesce(i.plnenie_pu, 0))::DECIMAL(28,2) AS sum_payout_ins_m
+FROM b LEFT JOIN pf i ON i.customerid = b.customerid
+GROUP BY b.customerid

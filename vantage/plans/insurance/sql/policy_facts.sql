@@ -1,0 +1 @@
+WITH {staged} SELECT * FROM pf
