@@ -257,12 +257,19 @@ def payout_quantiles(claim_feed: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def top_claim_policies(claim_feed: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` policy numbers with most claim rows, with their share of all rows."""
+    """The ``n`` policy numbers with most claim rows, with their share of all rows.
+
+    The total row count is a one-row aggregate broadcast to the ``n`` result
+    rows, so nothing is counted on the driver.
+    """
     counts = claim_feed.where(F.col("cpz").isNotNull()).groupBy("cpz").agg(F.count(F.lit(1)).alias("n_rows"))
     top = top_k(counts, [F.col("n_rows").desc(), F.col("cpz").asc()], n)
-    total = claim_feed.count()
-    return top.select(
-        "rank", "cpz", F.col("n_rows").cast("bigint"), (F.col("n_rows") / F.lit(float(max(total, 1)))).alias("share")
+    total = claim_feed.agg(F.count(F.lit(1)).alias("__total"))
+    return top.crossJoin(F.broadcast(total)).select(
+        "rank",
+        "cpz",
+        F.col("n_rows").cast("bigint"),
+        (F.col("n_rows").cast("double") / F.col("__total").cast("double")).alias("share"),
     )
 
 

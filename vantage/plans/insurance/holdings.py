@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vantage.config import RunDates
-from vantage.functions.columns import strict_greatest, strict_least, valid_at
+from vantage.functions.columns import strict_greatest, strict_least
 from vantage.operators.aggregates import capped_min, nth_values, sum_if, survivor
 from vantage.operators.joins import flag_match, on_spine, small_side
 from vantage.plans.insurance import codes as K
@@ -181,33 +181,59 @@ def approx_customers_per_line(staged: DataFrame, prod_category: DataFrame, rsd:
     )
 
 
+def covered_month_ends(df: DataFrame, start: str, end: str, months: DataFrame) -> DataFrame:
+    """Each row once per month end E of ``months`` with ``start <= E < end``, as ``month_id``.
+
+    Rows are expanded into the month ends their validity covers (clipped to
+    the calendar's first and last month) and equi-joined to the calendar, so
+    no row is compared with every month.  The calendar bounds are a one-row
+    aggregate broadcast to every task.
+    """
+    cal = months.select("month_id").distinct().select(
+        "month_id", F.last_day(F.to_date(F.col("month_id").cast("string"), "yyyyMM")).alias("month_end")
+    )
+    bounds = cal.agg(F.min("month_end").alias("__lo"), F.max("month_end").alias("__hi"))
+    first = F.last_day(F.greatest(F.col(start), F.col("__lo")))
+    first = F.when(F.col(start) <= first, first)
+    last_incl = F.date_sub(F.least(F.col(end), F.date_add(F.col("__hi"), 1)), 1)
+    last = F.last_day(F.add_months(F.last_day(last_incl), -1))
+    last = F.when(F.last_day(last_incl) == last_incl, last_incl).otherwise(last)
+    n = F.months_between(last, first).cast("int")
+    expanded = df.crossJoin(F.broadcast(bounds)).where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
+        *df.columns, first.alias("__first"), n.alias("__n")
+    ).where(F.col("__first").isNotNull() & (F.col("__n") >= 0))
+    ends = expanded.select(
+        *df.columns,
+        F.explode(F.sequence(F.lit(0), F.col("__n"))).alias("__k"),
+        "__first",
+    ).select(*df.columns, F.last_day(F.add_months(F.col("__first"), F.col("__k"))).alias("month_end"))
+    keyed = ends.select(*df.columns, (F.year("month_end") * 100 + F.month("month_end")).cast("int").alias("month_id"))
+    return keyed.join(cal.select("month_id"), "month_id", "left_semi")
+
+
 def portfolio_by_month(
     cont: DataFrame, cont_gen: DataFrame, cont_val: DataFrame, prod_category: DataFrame, months: DataFrame
 ) -> DataFrame:
     """For each month end E of ``months``: eligible insurer policies valid at E by line, with premium.
 
-    ``months`` (one row per ``month_id``) is a calendar, bounded by the number
-    of months and broadcast after a size check; versions are matched to the
-    month ends they cover by a range condition against it.
+    Versions and premium measures are expanded into the month ends they
+    cover (``covered_month_ends``) and matched on ``(month_id, cont_id)``.
     """
-    cal = small_side(
-        months.select("month_id").distinct().select(
-            "month_id",
-            F.last_day(F.to_date(F.col("month_id").cast("string"), "yyyyMM")).alias("month_end"),
-        )
-    )
     eligible = eligible_contracts(cont).select("cont_id")
     versions = cont_gen.select("cont_id", "prod_id", "cont_gen_start_dt", "cont_gen_end_dt").join(
         eligible, "cont_id", "left_semi"
     )
-    covered = versions.join(cal, valid_at("cont_gen_start_dt", "cont_gen_end_dt", F.col("month_end")))
+    covered = covered_month_ends(versions, "cont_gen_start_dt", "cont_gen_end_dt", months)
     one = survivor(covered, ["month_id", "cont_id"], [F.col("prod_id").desc()])
     lines = catalogue_lines(prod_category, key="prod_id")
     held = one.join(lines, "prod_id").select("month_id", "cont_id", "product_line")
-    prem = (
+    premiums = (
         cont_val.where(F.col("meas_cd") == K.YEARLY_PREMIUM)
         .join(eligible, "cont_id", "left_semi")
-        .join(cal, valid_at("cont_val_start_dt", "cont_val_end_dt", F.col("month_end")))
+        .select("cont_id", "cont_val_am", "cont_val_start_dt", "cont_val_end_dt")
+    )
+    prem = (
+        covered_month_ends(premiums, "cont_val_start_dt", "cont_val_end_dt", months)
         .groupBy("month_id", "cont_id")
         .agg(F.max("cont_val_am").alias("premium"))
     )
@@ -219,4 +245,3 @@ def portfolio_by_month(
             F.coalesce(F.sum("premium"), zero_money()).cast(MONEY_SUM).alias("premium"),
         )
     )
-
