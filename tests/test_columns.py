@@ -74,3 +74,20 @@ def test_window_conventions(spark):
     df = spark.createDataFrame([(lo,), (hi,), (date(2024, 6, 10),), (None,)], "d date")
     sel = df.select(*[F.coalesce(in_window("d", lo, hi, c), F.lit(False)) for c in ("left_open", "closed", "open")])
     assert [tuple(r) for r in sel.collect()] == [(False, True, False), (True, True, False), (True, True, True), (False, False, False)]
+
+
+def test_quarantine_and_clean_rows_are_stored_apart(spark, tmp_path):
+    from vantage.plans.insurance.feeds import split_feeds
+    from vantage.sources.schemas import SCHEMAS
+
+    # Made-up feed rows with good, empty, impossible and missing date text.
+    claims = spark.createDataFrame(
+        [("1", "20240101", "", None, None, None, None, None), ("2", "20240101", "20240102", "20240103", None, None, None, None)],
+        SCHEMAS["claim_feed"],
+    )
+    cancels = spark.createDataFrame([("1", "00000000", "PZP", None), ("2", "20240301", "PZP", None)], SCHEMAS["cancel_feed"])
+    q = split_feeds(claims, cancels, str(tmp_path))
+    assert sorted((r.feed, r.key_text, r.bad_columns) for r in q.collect()) == [("cancel", "1", "d_storna"), ("claims", "1", "dat_hlasenia_pu")]
+    clean = spark.read.parquet(str(tmp_path / "claims_clean")).collect()
+    assert [r.cpz for r in clean] == ["2"] and clean[0].reviewed_dt is not None
+    assert [r.kod_cislo_zmluvy for r in spark.read.parquet(str(tmp_path / "cancel_clean")).collect()] == ["2"]

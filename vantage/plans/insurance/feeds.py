@@ -324,3 +324,18 @@ def clean_cancels(cancel_feed: DataFrame) -> DataFrame:
     return cancel_feed.select(*cancel_feed.columns, parse_ymd("d_storna").alias("canceled_dt")).where(
         bad_date_columns(cancel_feed, ("d_storna",)).isNull()
     )
+
+
+def split_feeds(claim_feed: DataFrame, cancel_feed: DataFrame, path: str) -> DataFrame:
+    """Write quarantined rows and clean rows of both feeds apart, under ``path``.
+
+    ``quarantine`` holds the rows with impossible date text (tagged by feed
+    and bad columns); ``claims_clean`` and ``cancel_clean`` hold the other
+    rows with every column plus the parsed dates.  Returns the stored
+    quarantine table.
+    """
+    spark = claim_feed.sparkSession
+    quarantine_rows(claim_feed, cancel_feed).write.mode("overwrite").parquet(f"{path}/quarantine")
+    clean_claims(claim_feed).write.mode("overwrite").parquet(f"{path}/claims_clean")
+    clean_cancels(cancel_feed).write.mode("overwrite").parquet(f"{path}/cancel_clean")
+    return spark.read.parquet(f"{path}/quarantine")

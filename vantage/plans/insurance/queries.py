@@ -305,8 +305,11 @@ def distinct_sample_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_date_quarantine_query(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows with impossible date text, stored apart from the clean rows and read back."""
+    from vantage.config import scratch_path
+
     src = _src(spark, root)
-    return feeds.quarantine_rows(src.claim_feed, src.cancel_feed)
+    return feeds.split_feeds(src.claim_feed, src.cancel_feed, scratch_path(spark, "feed-quarantine"))
 
 
 def key_format_profile_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
