@@ -3,14 +3,24 @@
 Each ``<query>.sql`` file states one query's result over views named after
 the raw tables, written without the library's code so that tests can compare
 the two.  Files that start with ``WITH {staged}`` share the common table
-expressions of ``_staged.sql`` (the staged contracts and their cancellation
-enrichment), spliced in by ``load``.
+expressions of ``_staged.sql`` (the staged contracts, their cancellation
+enrichment, the life-assured links and the policy fact), spliced in by
+``load``.  The shared text names its dates as ``{D}`` (as-of date), ``{H}``
+(horizon), ``{M1}`` (one month before D, month end kept), ``{CAP}`` (days from
+H to D) and ``{MONTH}`` (yyyyMM of D).  They default to D = 2024-06-30 and
+H = 2021-06-30; a statement whose first line is ``-- as of: yyyy-mm-dd``
+moves D there and H by the same number of months.
 """
 
 from __future__ import annotations
 
+import calendar
+from datetime import date
 from importlib import resources
 
+DEFAULT_AS_OF = date(2024, 6, 30)
+DEFAULT_HORIZON = date(2021, 6, 30)
+
 _SHARED = "_staged"
 
 
@@ -27,10 +37,37 @@ def available() -> list[str]:
     return sorted(names)
 
 
+def _month_back(d: date, n: int) -> date:
+    y, m = divmod(d.month - 1 - n, 12)
+    year, month = d.year + y, m + 1
+    last = calendar.monthrange(year, month)[1]
+    at_end = d.day == calendar.monthrange(d.year, d.month)[1]
+    return date(year, month, last if at_end else min(d.day, last))
+
+
+def _dates(text: str) -> dict[str, str]:
+    as_of = DEFAULT_AS_OF
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- as of:"):
+        as_of = date.fromisoformat(first.split(":", 1)[1].strip())
+    back = (DEFAULT_AS_OF.year - as_of.year) * 12 + DEFAULT_AS_OF.month - as_of.month
+    horizon = _month_back(DEFAULT_HORIZON, back)
+    return {
+        "{D}": as_of.isoformat(),
+        "{H}": horizon.isoformat(),
+        "{M1}": _month_back(as_of, 1).isoformat(),
+        "{CAP}": str((as_of - horizon).days),
+        "{MONTH}": str(as_of.year * 100 + as_of.month),
+    }
+
+
 def load(name: str) -> str:
-    """The complete statement for query ``name``, shared expressions spliced in."""
+    """The complete statement for query ``name``, shared expressions spliced in and dates filled."""
     text = _read(name)
     if "{staged}" in text:
         shared = "\n".join(line for line in _read(_SHARED).splitlines() if not line.startswith("--"))
         text = text.replace("{staged}", shared.strip())
-    return text.strip().rstrip(";")
+    for token, value in _dates(text).items():
+        text = text.replace(token, value)
+    lines = [line for line in text.strip().splitlines() if not line.startswith("-- as of:")]
+    return "\n".join(lines).rstrip(";")

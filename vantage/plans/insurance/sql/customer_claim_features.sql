@@ -1,5 +1,5 @@
 WITH {staged},
-b AS (SELECT month_id, customerid FROM client_base WHERE month_id = 202406)
+b AS (SELECT month_id, customerid FROM client_base WHERE month_id = {MONTH})
 SELECT min(b.month_id)::INT AS month_id, b.customerid,
        (sum(coalesce(i.hlasenie_pu, 0)))::BIGINT AS c_claim_ins_m,
        (sum(coalesce(i.vznik_pu, 0)))::BIGINT AS c_event_ins_m,

@@ -1,0 +1,6 @@
+-- as of: 2024-03-31
+WITH {staged},
+b AS (SELECT month_id, customerid FROM client_base WHERE month_id = {MONTH})
+SELECT b.customerid, sum(coalesce(CASE WHEN i.active = 1 THEN i.payment_year ELSE 0 END, 0))::DECIMAL(28,2) AS prev_q_sum_payment_year_ins
+FROM b LEFT JOIN pf i ON i.customerid = b.customerid
+GROUP BY b.customerid
