@@ -15,6 +15,7 @@ moves D there and H by the same number of months.
 from __future__ import annotations
 
 import calendar
+import re
 from datetime import date
 from importlib import resources
 
@@ -61,12 +62,31 @@ def _dates(text: str) -> dict[str, str]:
     }
 
 
+def _shared(prefix: str = "", as_of: str | None = None) -> str:
+    """The shared expressions, their names prefixed and their dates set when asked."""
+    text = "\n".join(line for line in _read(_SHARED).splitlines() if not line.startswith("--")).strip()
+    if prefix:
+        names = re.findall(r"^(\w+) AS \(", text, flags=re.M)
+        for n in sorted(names, key=len, reverse=True):
+            text = re.sub(rf"\b{n}\b", prefix + n, text)
+    if as_of:
+        for token, value in _dates(f"-- as of: {as_of}").items():
+            text = text.replace(token, value)
+    return text
+
+
 def load(name: str) -> str:
-    """The complete statement for query ``name``, shared expressions spliced in and dates filled."""
+    """The complete statement for query ``name``, shared expressions spliced in and dates filled.
+
+    ``{staged}`` splices the shared expressions at the statement's dates;
+    ``{staged:p_:yyyy-mm-dd}`` splices a copy whose names start with ``p_``
+    at that as-of date, so one statement can read several months.
+    """
     text = _read(name)
+    for prefix, as_of in re.findall(r"\{staged:(\w+):([0-9-]+)\}", text):
+        text = text.replace(f"{{staged:{prefix}:{as_of}}}", _shared(prefix, as_of))
     if "{staged}" in text:
-        shared = "\n".join(line for line in _read(_SHARED).splitlines() if not line.startswith("--"))
-        text = text.replace("{staged}", shared.strip())
+        text = text.replace("{staged}", _shared())
     for token, value in _dates(text).items():
         text = text.replace(token, value)
     lines = [line for line in text.strip().splitlines() if not line.startswith("-- as of:")]

@@ -1,0 +1,61 @@
+-- Quarter read: months 202404, 202405 are stored oldest first; each stored month
+-- counts as opened the rise in active policies over the month stored before it.
+WITH {staged:m2_:2024-04-30},
+{staged:m1_:2024-05-31},
+m2_b AS (SELECT month_id, customerid FROM client_base WHERE month_id = 202404),
+m2_cm AS (
+  SELECT b.customerid,
+         (sum(coalesce(i.active, 0)))::BIGINT AS c_active_ins,
+         sum(coalesce(i.plnenie_pu, 0))::DECIMAL(28,2) AS sum_payout_ins_m,
+         (sum(coalesce(i.hlasenie_pu, 0)))::BIGINT AS c_claim_ins_m,
+         greatest(max(CASE WHEN i.active = 1 THEN coalesce(i.travel_ins_manual_labor, 0) ELSE 0 END), max(CASE WHEN i.active = 1 THEN coalesce(i.travel_ins_nonmanual_labor, 0) ELSE 0 END))::INT AS i_work_travel_ins,
+         max(CASE WHEN i.active = 1 AND coalesce(i.sum_owed, 0) > 0 THEN 1 ELSE 0 END)::INT AS i_owed_ins_m,
+         (sum(coalesce(i.nelikvidna_pu, 0)))::BIGINT AS c_claim_denied_ins_m,
+         max(coalesce(i.reminder, 0))::INT AS i_reminder_ins_m,
+         (sum(CASE WHEN 0 < i.days_from_start AND i.days_from_start < date_diff('day', DATE '2024-03-31', DATE '2024-04-30') THEN i.risk_life_ins ELSE 0 END))::BIGINT AS c_opened_risk_life_ins,
+         (sum(CASE WHEN 0 < i.days_from_start AND i.days_from_start < date_diff('day', DATE '2024-03-31', DATE '2024-04-30') THEN i.invest_life_ins ELSE 0 END))::BIGINT AS c_opened_invest_life_ins,
+         (max(CASE WHEN 0 < i.days_from_start AND i.days_from_start < date_diff('day', DATE '2024-03-31', DATE '2024-04-30') THEN i.reg_expenses_ins ELSE 0 END))::BIGINT AS c_opened_reg_expenses_ins,
+         (sum(CASE WHEN i.days_to_end > 0 AND i.active = 1 THEN i.risk_life_ins ELSE 0 END))::BIGINT AS c_risk_life_ins,
+         (sum(CASE WHEN i.days_to_end > 0 AND i.active = 1 THEN i.invest_life_ins ELSE 0 END))::BIGINT AS c_invest_life_ins,
+         (max(CASE WHEN i.days_to_end > 0 AND i.active = 1 THEN i.reg_expenses_ins ELSE 0 END))::BIGINT AS c_reg_expenses_ins,
+         (sum(CASE WHEN i.travel_ins = 1 AND (DATE '2024-04-30' - i.days_from_start) <= DATE '2024-04-30'
+                  AND (DATE '2024-04-30' - i.days_from_start + i.duration_travel_ins) > DATE '2024-03-31' THEN i.duration_travel_ins ELSE 0 END))::BIGINT AS sum_duration_travel_ins
+  FROM m2_b b LEFT JOIN m2_pf i ON i.customerid = b.customerid
+  GROUP BY b.customerid),
+m1_b AS (SELECT month_id, customerid FROM client_base WHERE month_id = 202405),
+m1_cm AS (
+  SELECT b.customerid,
+         (sum(coalesce(i.active, 0)))::BIGINT AS c_active_ins,
+         sum(coalesce(i.plnenie_pu, 0))::DECIMAL(28,2) AS sum_payout_ins_m,
+         (sum(coalesce(i.hlasenie_pu, 0)))::BIGINT AS c_claim_ins_m,
+         greatest(max(CASE WHEN i.active = 1 THEN coalesce(i.travel_ins_manual_labor, 0) ELSE 0 END), max(CASE WHEN i.active = 1 THEN coalesce(i.travel_ins_nonmanual_labor, 0) ELSE 0 END))::INT AS i_work_travel_ins,
+         max(CASE WHEN i.active = 1 AND coalesce(i.sum_owed, 0) > 0 THEN 1 ELSE 0 END)::INT AS i_owed_ins_m,
+         (sum(coalesce(i.nelikvidna_pu, 0)))::BIGINT AS c_claim_denied_ins_m,
+         max(coalesce(i.reminder, 0))::INT AS i_reminder_ins_m,
+         (sum(CASE WHEN 0 < i.days_from_start AND i.days_from_start < date_diff('day', DATE '2024-04-30', DATE '2024-05-31') THEN i.risk_life_ins ELSE 0 END))::BIGINT AS c_opened_risk_life_ins,
+         (sum(CASE WHEN 0 < i.days_from_start AND i.days_from_start < date_diff('day', DATE '2024-04-30', DATE '2024-05-31') THEN i.invest_life_ins ELSE 0 END))::BIGINT AS c_opened_invest_life_ins,
+         (max(CASE WHEN 0 < i.days_from_start AND i.days_from_start < date_diff('day', DATE '2024-04-30', DATE '2024-05-31') THEN i.reg_expenses_ins ELSE 0 END))::BIGINT AS c_opened_reg_expenses_ins,
+         (sum(CASE WHEN i.days_to_end > 0 AND i.active = 1 THEN i.risk_life_ins ELSE 0 END))::BIGINT AS c_risk_life_ins,
+         (sum(CASE WHEN i.days_to_end > 0 AND i.active = 1 THEN i.invest_life_ins ELSE 0 END))::BIGINT AS c_invest_life_ins,
+         (max(CASE WHEN i.days_to_end > 0 AND i.active = 1 THEN i.reg_expenses_ins ELSE 0 END))::BIGINT AS c_reg_expenses_ins,
+         (sum(CASE WHEN i.travel_ins = 1 AND (DATE '2024-05-31' - i.days_from_start) <= DATE '2024-05-31'
+                  AND (DATE '2024-05-31' - i.days_from_start + i.duration_travel_ins) > DATE '2024-04-30' THEN i.duration_travel_ins ELSE 0 END))::BIGINT AS sum_duration_travel_ins
+  FROM m1_b b LEFT JOIN m1_pf i ON i.customerid = b.customerid
+  GROUP BY b.customerid),
+h AS (
+SELECT c.*, (CASE WHEN coalesce(c.c_active_ins, 0) > 0 THEN coalesce(c.c_active_ins, 0) ELSE 0 END) AS c_opened_ins FROM m2_cm c
+UNION ALL
+SELECT c.*, (CASE WHEN coalesce(c.c_active_ins, 0) > coalesce(pv.c_active_ins, 0) THEN coalesce(c.c_active_ins, 0) - coalesce(pv.c_active_ins, 0) ELSE 0 END) AS c_opened_ins FROM m1_cm c LEFT JOIN m2_cm pv ON pv.customerid = c.customerid
+)
+SELECT customerid,
+       sum(sum_payout_ins_m)::DECIMAL(38,2) AS q_sum_payout_ins,
+       sum(c_claim_ins_m)::BIGINT AS q_c_claim_ins,
+       max(i_work_travel_ins)::INT AS q_i_work_travel_ins,
+       max(i_owed_ins_m)::INT AS q_i_owed_ins,
+       sum(c_claim_denied_ins_m)::BIGINT AS q_c_claim_denied_ins,
+       max(i_reminder_ins_m)::INT AS q_i_reminder_ins,
+       (CASE WHEN sum(c_opened_risk_life_ins) + sum(c_opened_invest_life_ins) + sum(c_opened_reg_expenses_ins) > 0 THEN 1 ELSE 0 END)::INT AS q_i_opened_life_ins,
+       (CASE WHEN sum(c_opened_ins) - (sum(c_opened_risk_life_ins) + sum(c_opened_invest_life_ins) + sum(c_opened_reg_expenses_ins)) > 0 THEN 1 ELSE 0 END)::INT AS q_i_opened_nonlife_ins,
+       (CASE WHEN sum(c_active_ins) - (sum(c_risk_life_ins) + sum(c_invest_life_ins) + sum(c_reg_expenses_ins)) > 0 THEN 1 ELSE 0 END)::INT AS q_i_nonlife_ins,
+       (CASE WHEN sum(c_risk_life_ins) + sum(c_invest_life_ins) + sum(c_reg_expenses_ins) > 0 THEN 1 ELSE 0 END)::INT AS q_i_life_ins
+FROM h GROUP BY customerid

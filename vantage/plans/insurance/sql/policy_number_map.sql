@@ -1 +1 @@
-WITH {staged} SELECT cont_id, cont_acct FROM cpz
+WITH {staged} SELECT cont_id, cont_acct FROM child_numbers
