@@ -240,17 +240,10 @@ def life_assured_direct(life_persons: DataFrame) -> DataFrame:
 
 
 def company_paid_direct(life_persons: DataFrame) -> DataFrame:
-    """The stored links restricted to policies with a company payer.
+    """The stored links restricted to policies that have a company payer.
 
-    A policy with several company payer rows repeats its links, as a join of
-    payer rows to assured rows does.  The payer side is reduced to a count per
-    policy first, so the repeat never becomes a wide pairwise join.
+    A semi-join against the policies with at least one company payer row:
+    each assured row is kept once, however many payer rows its policy has.
     """
-    payers = (
-        life_persons.where((F.col("person_type") == K.PAYER_TYPE) & (F.col("sex") == K.COMPANY_SEX))
-        .groupBy("cpz")
-        .agg(F.count(F.lit(1)).alias("n_payers"))
-    )
-    assured = life_assured_direct(life_persons)
-    j = assured.join(payers, "cpz")
-    return j.select("cpz", "customerid", F.explode(F.array_repeat(F.lit(1), F.col("n_payers").cast("int"))).alias("_r")).drop("_r")
+    paid = life_persons.where((F.col("person_type") == K.PAYER_TYPE) & (F.col("sex") == K.COMPANY_SEX)).select("cpz")
+    return life_assured_direct(life_persons).join(paid, "cpz", "left_semi")
