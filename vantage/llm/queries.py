@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage.config import scratch_path
-from vantage.llm import packing, quality_passages, quality_rules, token_files, toxicity
+from vantage.llm import (
+    decontamination,
+    html_text,
+    near_duplicates,
+    packing,
+    quality_passages,
+    quality_rules,
+    repeated_passages,
+    secrets,
+    token_files,
+    toxicity,
+)
 from vantage.llm.stages import stage
 
 
@@ -47,3 +58,47 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Form statistics of every document and whether it is good enough to keep."""
     return quality_rules.judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, root, "pages"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets in every document: counts and a checksum for the fixed patterns, all spans as text."""
+    docs = _table(spark, root, "documents")
+    found = secrets.find_secrets(docs, secrets.learn_formats(docs))
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secrets.KINDS),
+        F.sha2(told(F.filter("spans", lambda s: s.kind != "format")), 256).alias("base_sha256"),
+        told(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document comes from benchmark items, and from which."""
+    found = decontamination.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to."""
+    return near_duplicates.duplicate_groups(_table(spark, root, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a checksum of what is left."""
+    left = repeated_passages.remove_repeats(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
