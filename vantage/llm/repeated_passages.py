@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vantage.llm.column_suffixes import ABSENT, columns
-from vantage.llm.stages import BROADCAST_ROWS, stage
+from vantage.llm.stages import stage
 from vantage.llm.textblocks import SpanHasher, text_blocks
 
 LENGTH = 100
@@ -28,7 +28,15 @@ PLACES = LENGTH - ANCHOR + 1
 PART = 8 << 20
 #: Runs whose suffixes are ordered together.
 COLLECTION = 30_000
-RUN = "anchor long, content long, doc_id long, start int, n int, before int"
+#: ``place`` packs a run's start, its number of strings and the bytes before its anchor (7 bits each).
+RUN = "anchor long, content long, doc_id long, place long"
+#: Texts stay where they are if the lists to attach have at most this many numbers.
+ATTACHED_NUMBERS = 2_000_000
+
+
+def _unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of strings and bytes before the anchor."""
+    return place >> 14, place >> 7 & 127, place & 127
 
 
 def _runs(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -71,9 +79,9 @@ def find_runs(docs: DataFrame) -> DataFrame:
                     raw = block.raw[begin : begin + PART + LENGTH - 1]
                     a, c, starts, n, before = _runs(raw, np.clip(block.at - begin, 0, len(raw)))
                     row = np.searchsorted(block.at, starts + begin, side="right") - 1
-                    columns = [a, c, ids[block.first + row], starts + begin - block.at[row], n, before]
-                    types = [pa.int64()] * 3 + [pa.int32()] * 3
-                    yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, types)], [f.split()[0] for f in RUN.split(", ")])
+                    place = starts + begin - block.at[row] << 14 | n << 7 | before
+                    columns = [pa.array(x, pa.int64()) for x in (a, c, ids[block.first + row], place)]
+                    yield pa.record_batch(columns, ["anchor", "content", "doc_id", "place"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, RUN)
 
@@ -81,32 +89,37 @@ def find_runs(docs: DataFrame) -> DataFrame:
 def _join_lists(docs: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
     """Join texts with a list per document, without moving the texts if the lists are few and short."""
     size = lists.agg(F.count("*") + F.coalesce(F.sum(F.size(column)), F.lit(0))).first()[0]
-    return docs.join(F.broadcast(lists) if size <= BROADCAST_ROWS else lists, "doc_id", how)
+    return docs.join(F.broadcast(lists) if size <= ATTACHED_NUMBERS else lists, "doc_id", how)
 
 
 def _repeated_within(runs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, n)``: the strings of different runs around one anchor that occur in an earlier run."""
+    """``(doc_id, start, n)``: the strings of ``runs(doc_id, place)`` that occur in an earlier one."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            docs, places, contents = [], [], []
             for doc, text, there in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 raw = text.encode()
-                rows += [(r["bucket"], doc, r["start"], r["before"], raw[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in there]
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            columns = zip(*rows) if rows else [[]] * 5
-            names = ["bucket", "doc_id", "start", "before", "content"]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
+                starts, n, _ = _unpacked(np.array(there))
+                docs += [doc] * len(there)
+                places += there
+                contents += [raw[a : a + k + LENGTH - 1] for a, k in zip(starts.tolist(), n.tolist())]
+            ends = np.cumsum([0, *map(len, contents)])
+            anchors = ends[:-1] + (np.array(places, np.int64) & 127)
+            hashes = SpanHasher(np.frombuffer(b"".join(contents), np.uint8))(anchors, anchors + ANCHOR)
+            columns = [pa.array((hashes % np.uint64(buckets)).astype(np.int64)), pa.array(docs, pa.int64())]
+            columns += [pa.array(places, pa.int64()), pa.array(contents, pa.binary())]
+            yield pa.record_batch(columns, ["bucket", "doc_id", "place", "content"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"], ignore_index=True)
-        lengths, before = rows["content"].str.len().to_numpy(), rows["before"].to_numpy()
+        start, _, before = _unpacked(rows["place"].to_numpy())
+        lengths = rows["content"].str.len().to_numpy()
         # Anchors share a column, so equal strings begin in the same one.
         table = np.full((len(rows), PLACES - 1 + LENGTH), ABSENT, np.uint16)
         column = np.arange(table.shape[1]) - (PLACES - 1) + before[:, None]
         filled = (column >= 0) & (column < lengths[:, None])
         table[filled] = np.frombuffer(b"".join(rows["content"]), np.uint8)
-        place = (rows["start"] + before).to_numpy()
+        place = start + before
         rank = np.empty(len(rows), np.int64)
         rank[np.lexsort((place, rows["doc_id"]))] = np.arange(len(rows))
         found = []
@@ -123,11 +136,10 @@ def _repeated_within(runs: DataFrame, docs: DataFrame) -> DataFrame:
         return out.groupby(first.cumsum()).agg(doc_id=("doc_id", "first"), start=("start", "first"), n=("start", "size"))
 
     buckets = 1 + runs.count() // COLLECTION
-    per_doc = runs.withColumn("bucket", F.pmod("anchor", F.lit(buckets))).groupBy("doc_id")
-    per_doc = per_doc.agg(F.collect_list(F.struct("bucket", "start", "n", "before")).alias("runs"))
-    pieces = _join_lists(docs, per_doc, "runs", "inner").select("doc_id", "text", "runs")
-    pieces = pieces.mapInArrow(cut, "bucket long, doc_id long, start int, before int, content binary")
-    return pieces.groupBy("bucket").applyInPandas(compare, "doc_id long, start int, n int")
+    lists = runs.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    pieces = _join_lists(docs, lists, "places", "inner").select("doc_id", "text", "places")
+    pieces = pieces.mapInArrow(cut, "bucket long, doc_id long, place long, content binary")
+    return pieces.groupBy("bucket").applyInPandas(compare, "doc_id long, start long, n long")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -135,13 +147,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = stage(find_runs(docs), "runs")
     shared = runs.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("anchor")
     runs = stage(runs.join(shared, "anchor"), "shared")
-    place = F.struct("doc_id", "start", "n", "before")
-    firsts = stage(runs.groupBy("anchor", "content").agg(F.min(place).alias("first")), "firsts")
+    earliest = F.min(F.struct("doc_id", "place")).alias("first")
+    firsts = stage(runs.groupBy("anchor", "content").agg(earliest), "firsts")
     whole = runs.join(firsts, ["anchor", "content"]).where(
-        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
+        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") != F.col("first.place"))
     )
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("anchor")
-    mixed = firsts.join(mixed, "anchor").select("anchor", "first.*")
+    mixed = firsts.join(mixed, "anchor").select("first.*")
     part = _repeated_within(stage(mixed, "mixed"), docs.select(F.col("doc_id").cast("long"), "text"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +171,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.record_batch([batch.column(0), pa.array(merged, kind)], ["doc_id", "spans"])
 
-    found = whole.select("doc_id", "start", "n").unionByName(part)
+    start, n = F.shiftright("place", 14), F.shiftright("place", 7).bitwiseAND(127)
+    found = whole.select("doc_id", start.alias("start"), n.alias("n")).unionByName(part)
     lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("strings"))
     return stage(lists.mapInArrow(merge, "doc_id long, spans array<struct<start: int, end: int>>"), "spans")
 
