@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vantage.operators.aggregates import capped_min, nth_values, survivor, top_k, widen
 from vantage.operators.graph import connected_components
-from vantage.operators.joins import left_join_hot_keys, on_spine, small_side
+from vantage.operators.joins import left_join_hot_keys, on_spine
 
 
 def test_nth_values_example(spark):
@@ -64,12 +64,6 @@ def test_left_join_hot_keys_equals_left_join(spark):
     assert got == want
 
 
-def test_small_side_only_marks_bounded_frames(spark):
-    df = spark.range(10)
-    assert small_side(df, 100) is not df
-    assert small_side(df, 5) is df
-
-
 def _brute_components(edges):
     parent = {}
 

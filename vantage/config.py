@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-import os
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -83,8 +83,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the directory already set on the
-    SparkContext).  Only when neither is set, as in local tests, a fresh
-    private folder is created and registered.
+    SparkContext).  Only in local mode, where all tasks share one machine, may
+    both be unset; a fresh private folder then serves.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -94,6 +94,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="vantage-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
@@ -103,10 +105,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for one run's table."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in {"1", "true", "yes", "on"}

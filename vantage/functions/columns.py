@@ -112,14 +112,10 @@ def normalize_key(c: ColumnOrName) -> Column:
     Dash at 10 or 11 (``<number>-NN``): the text before the first dash.
     Anything else, including NULL, is returned unchanged.
     """
-    c = col(c)
-    p = F.instr(c, "-")
-    return (
-        F.when(p == 0, c)
-        .when(p == 4, F.regexp_replace(c, "-", ""))
-        .when(p.isin(10, 11), F.substring_index(c, "-", 1))
-        .otherwise(c)
-    )
+    # Three characters before the first dash: a grouped number.  Nine or ten: a number with a suffix.
+    text = col(c)
+    whole = F.regexp_replace(text, r"(?s)^([^-]{9,10})-.*$", "$1")
+    return F.when(text.rlike("^[^-]{3}-"), F.translate(text, "-", "")).otherwise(whole)
 
 
 def is_clean_key(c: ColumnOrName) -> Column:

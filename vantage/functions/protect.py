@@ -52,7 +52,14 @@ def _check_key(key: bytes) -> bytes:
 
 def _with_key(df: DataFrame, key: bytes) -> DataFrame:
     spark = df.sparkSession
-    secret = spark.createDataFrame([(bytearray(_check_key(key)),)], f"{_KEY_COL} binary")
+    # Made inside the JVM: createDataFrame would pass the key through a temporary file.
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+    cells = gateway.new_array(jvm.java.lang.Object, 1)
+    cells[0] = bytearray(_check_key(key))
+    rows = jvm.java.util.ArrayList()
+    rows.add(jvm.org.apache.spark.sql.RowFactory.create(cells))
+    schema = jvm.org.apache.spark.sql.types.StructType.fromDDL(f"{_KEY_COL} BINARY")
+    secret = DataFrame(spark._jsparkSession.createDataFrame(rows, schema), spark)
     # A single row, so the attach is a broadcast of exactly one row per task.
     return df.crossJoin(F.broadcast(secret))
 

@@ -60,7 +60,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return not two_parents
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``(node, component, size)`` for every node of ``edges``.
 
     ``component`` is the smallest node id of the node's connected component.
@@ -72,12 +72,10 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     )
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     e = _canonical(pairs).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         if _is_star_forest(e):
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     label = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     labelled = nodes.join(label, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")

@@ -158,13 +158,13 @@ OTHER_AREAS = tuple(c for c in AREA_LABELS.values() if c.endswith("_plocha")) +
 # Card travel tariffs by service name, each with its price position among
 # recent card-travel instalments: (n, counted over distinct values).
 CARD_TARIFFS = {
-    "CSOB Standard": ("standard", 1, True),
-    "CSOB Standard family": ("standard_family", 2, False),
-    "CSOB Exclusive": ("exclusive", 3, True),
-    "CSOB Exclusive family": ("exclusive_family", 4, True),
+    "Standard": ("standard", 1, True),
+    "Standard family": ("standard_family", 2, False),
+    "Exclusive": ("exclusive", 3, True),
+    "Exclusive family": ("exclusive_family", 4, True),
 }
-CARD_FAMILY_TARIFFS = ("CSOB Standard family", "CSOB Exclusive family")
-CARD_EXCLUSIVE_TARIFFS = ("CSOB Exclusive", "CSOB Exclusive family")
+CARD_FAMILY_TARIFFS = ("Standard family", "Exclusive family")
+CARD_EXCLUSIVE_TARIFFS = ("Exclusive", "Exclusive family")
 
 # Life-person roles in the policy-detail feed.
 LIFE_ASSURED_TYPE = "Life Assured"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vantage.config import RunDates
 from vantage.functions.columns import birth_number_age, flag, parse_ymd
 from vantage.operators.aggregates import envelope, widen
-from vantage.operators.joins import flag_match, small_side
+from vantage.operators.joins import flag_match
 from vantage.operators.temporal import as_of, in_window
 from vantage.plans.insurance import codes as K
 
@@ -113,8 +113,8 @@ def home_region_lookup(homes: DataFrame, postcodes: DataFrame | None, regions: D
         region = F.lit(None).cast("string")
         j = h.select("cpz", region.alias("nazov_oblasti"))
     else:
-        pc = small_side(postcodes.select(F.col("zip").alias("region_ins_reality"), "code_municipality"))
-        rg = small_side(regions.select(F.col("kod_obce").alias("code_municipality"), "nazov_oblasti"))
+        pc = postcodes.select(F.col("zip").alias("region_ins_reality"), "code_municipality")
+        rg = regions.select(F.col("kod_obce").alias("code_municipality"), "nazov_oblasti")
         j = h.join(pc, "region_ins_reality", "left").join(rg, "code_municipality", "left")
     r = F.col("nazov_oblasti")
     return j.select(
@@ -139,8 +139,8 @@ def home_flags(homes: DataFrame, postcodes: DataFrame | None, regions: DataFrame
     if postcodes is None or regions is None:
         zeros = [F.lit(0).alias(f"household_property_ins_{r}") for r in ("west", "middle", "east", "capital")]
         return typed.select(*[c for c in typed.columns if c != "region_ins_reality"], *zeros).distinct()
-    pc = small_side(postcodes.select(F.col("zip").alias("region_ins_reality"), "code_municipality"))
-    rg = small_side(regions.select(F.col("kod_obce").alias("code_municipality"), "nazov_oblasti"))
+    pc = postcodes.select(F.col("zip").alias("region_ins_reality"), "code_municipality")
+    rg = regions.select(F.col("kod_obce").alias("code_municipality"), "nazov_oblasti")
     j = typed.join(pc, "region_ins_reality", "left").join(rg, "code_municipality", "left")
     r = F.col("nazov_oblasti")
     return j.select(
@@ -208,7 +208,7 @@ def card_services(
     ).select("prod_id")
     rows = (
         services.select("card_id", "prod_id", "card_svc_start_dt", "card_svc_end_dt")
-        .join(small_side(card_products), "prod_id")
+        .join(card_products, "prod_id")
         .join(valid_names, "prod_id")
         .join(named_parents, "prod_id")
     )
@@ -247,3 +247,18 @@ def company_paid_direct(life_persons: DataFrame) -> DataFrame:
     """
     paid = life_persons.where((F.col("person_type") == K.PAYER_TYPE) & (F.col("sex") == K.COMPANY_SEX)).select("cpz")
     return life_assured_direct(life_persons).join(paid, "cpz", "left_semi")
+
+
+def life_person_links(life_persons: DataFrame, person_map: DataFrame) -> DataFrame:
+    """(cpz, customerid, i_company_paid) of life-assured persons, found by their birth number.
+
+    ``person_map`` holds one customer per ``party_indiv_rc``.  Numbers are
+    compared as exact text, so leading zeros count; the stored customer id is
+    not read.
+    """
+    paid = (F.col("person_type") == K.PAYER_TYPE) & (F.col("sex") == K.COMPANY_SEX)
+    payers = life_persons.where(paid).select("cpz").distinct().withColumn("i_company_paid", F.lit(1))
+    assured = life_persons.where(F.col("person_type") == K.LIFE_ASSURED_TYPE).select("cpz", "ni_number").distinct()
+    customers = person_map.select(F.col("party_indiv_rc").alias("ni_number"), "customerid")
+    links = assured.join(customers, "ni_number").select("cpz", "customerid").distinct().join(payers, "cpz", "left")
+    return links.select("cpz", "customerid", F.coalesce("i_company_paid", F.lit(0)).alias("i_company_paid"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vantage.config import RunDates
 from vantage.functions.columns import flag, strict_least
 from vantage.operators.aggregates import nth_values
-from vantage.operators.joins import flag_match, left_join_hot_keys, small_side
+from vantage.operators.joins import flag_match, left_join_hot_keys
 from vantage.operators.temporal import in_window
 from vantage.plans.insurance import codes as K
 from vantage.plans.insurance import details as Dt
@@ -137,7 +137,7 @@ def product_side(prod_category: DataFrame) -> DataFrame:
         flag(l3 == 3250).alias("household_property_ins"),
         flag(l3 == 3270).alias("business_risk_ins"),
     )
-    return small_side(cat.distinct())
+    return cat.distinct()
 
 
 PRODUCT_FLAGS = (
@@ -175,7 +175,7 @@ def policy_facts(
     cap = dates.cap
     rows = before_as_of(cancellations, dates)
     rows = rows.join(product_side(prod_category), "prod_src_val", "left")
-    cat = small_side(prod_category.select("prod_src_val", "src_syst_dsc", "lvl2_category", "prod_dsc"))
+    cat = prod_category.select("prod_src_val", "src_syst_dsc", "lvl2_category", "prod_dsc")
     rows = flag_match(
         rows, cat, "prod_src_val", "prod_src_val", "i_nonlife_ins",
         (F.col("src_syst_dsc") == K.NONLIFE_SOURCE) & (F.col("lvl2_category") == K.LVL2_NONLIFE),
@@ -260,13 +260,13 @@ def card_cover_facts(
     free = Dt.free_standard_products(prod_category).withColumn("__free", F.lit(1))
     j = (
         month_cards.join(valid, "card_id")
-        .join(small_side(free), F.col("prod_id_card") == free["prod_id"], "left")
+        .join(free, F.col("prod_id_card") == free["prod_id"], "left")
         .drop(free["prod_id"])
         .crossJoin(F.broadcast(tariff_prices(staged, dates)))
     )
     name = F.col("prod_nm_cz")
     by_name = {tariff: F.col(col) for tariff, (col, _, _) in K.CARD_TARIFFS.items()}
-    premium = F.when((name == "CSOB Standard") & F.col("__free").isNotNull(), F.lit(0).cast(MONEY))
+    premium = F.when((name == "Standard") & F.col("__free").isNotNull(), F.lit(0).cast(MONEY))
     for tariff, price in by_name.items():
         premium = premium.when(name == tariff, price)
     values = {

@@ -189,7 +189,9 @@ def parse_claim_dates(claim_feed: DataFrame) -> DataFrame:
 def recent_claims(claim_feed: DataFrame, dates: RunDates) -> DataFrame:
     """Claim rows that both occurred and were reviewed in (M(-1), D], with parsed dates."""
     lo, hi = dates.last_month, dates.as_of
-    parsed = parse_claim_dates(claim_feed)
+    # The text bounds reach the scan; they drop no date that the parsed window keeps.
+    texts = [F.col(c).between(f"{lo:%Y%m%d}", f"{hi:%Y%m%d}") for c in ("d_vzniku_pu", "d_revidacie")]
+    parsed = parse_claim_dates(claim_feed.where(texts[0] & texts[1]))
     return parsed.where(in_window("occurred_dt", lo, hi) & in_window("reviewed_dt", lo, hi))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vantage.config import RunDates
 from vantage.functions.columns import strict_greatest, strict_least
 from vantage.operators.aggregates import capped_min, nth_values, sum_if, survivor
-from vantage.operators.joins import flag_match, on_spine, small_side
+from vantage.operators.joins import flag_match, on_spine
 from vantage.plans.insurance import codes as K
 from vantage.plans.insurance.staging import eligible_contracts
 
@@ -39,7 +39,7 @@ def catalogue_lines(prod_category: DataFrame, key: str = "prod_src_val") -> Data
         .groupBy(key)
         .agg(F.min("product_line").alias("product_line"))
     )
-    return small_side(lines)
+    return lines
 
 
 def before_as_of(df: DataFrame, dates: RunDates) -> DataFrame:
@@ -109,7 +109,7 @@ def count_distinct(staged: DataFrame) -> DataFrame:
 
 def membership_flags(staged: DataFrame, prod_category: DataFrame) -> DataFrame:
     """Flags for products in the non-life and in the leasing subsets of the catalogue."""
-    cat = small_side(prod_category.select("prod_src_val", "src_syst_dsc", "lvl2_category", "prod_dsc"))
+    cat = prod_category.select("prod_src_val", "src_syst_dsc", "lvl2_category", "prod_dsc")
     base = staged.select("cont_id", "prod_src_val")
     nonlife = (F.col("src_syst_dsc") == K.NONLIFE_SOURCE) & (F.col("lvl2_category") == K.LVL2_NONLIFE)
     leasing = F.lower(F.col("prod_dsc")).contains("leasing")
@@ -133,7 +133,7 @@ def interval_overlap(cancellations: DataFrame, prod_category: DataFrame, dates:
     travel = prod_category.where(
         (F.col("lvl3_category") == K.TRAVEL_LVL3) & F.col("lvl4_category").isNull()
     ).select("prod_src_val")
-    rows = before_as_of(cancellations, dates).join(small_side(travel.distinct()), "prod_src_val", "left_semi")
+    rows = before_as_of(cancellations, dates).join(travel.distinct(), "prod_src_val", "left_semi")
     return rows.select("cont_id", "start_dt", "end_dt", travel_duration(dates).cast("int").alias("duration_days"))
 
 

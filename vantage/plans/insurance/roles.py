@@ -184,11 +184,11 @@ def household_groups(party_rltd: DataFrame, dates: RunDates) -> DataFrame:
 
 
 def store_links(links: DataFrame, dates: RunDates, path: str) -> None:
-    """Store one run's links under ``as_of_dt = D``, replacing that date's rows on a rerun."""
-    from vantage.sources.sinks import write_partitions
+    """Store one run's links under ``as_of_dt = D``, replacing that date's rows on a rerun, even by none."""
+    from vantage.sources.sinks import replace_partition
 
     out = links.select(F.lit(dates.as_of).alias("as_of_dt"), "cont_acct", "customerid")
-    write_partitions(out, path, "as_of_dt")
+    replace_partition(out, path, "as_of_dt", dates.as_of.isoformat())
 
 
 def read_links(spark, path: str) -> DataFrame:

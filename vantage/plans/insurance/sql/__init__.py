@@ -4,7 +4,7 @@ Each ``<query>.sql`` file states one query's result over views named after
 the raw tables, written without the library's code so that tests can compare
 the two.  Files that start with ``WITH {staged}`` share the common table
 expressions of ``_staged.sql`` (the staged contracts, their cancellation
-enrichment, the life-assured links and the policy fact), spliced in by
+enrichment and the life-assured links), spliced in by
 ``load``.  The shared text names its dates as ``{D}`` (as-of date), ``{H}``
 (horizon), ``{M1}`` (one month before D, month end kept), ``{CAP}`` (days from
 H to D) and ``{MONTH}`` (yyyyMM of D).  They default to D = 2024-06-30 and

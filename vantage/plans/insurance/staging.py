@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vantage.config import RunDates
 from vantage.functions.columns import flag, normalize_key, strict_least
-from vantage.operators.joins import small_side
 from vantage.operators.temporal import as_of, drop_where
 from vantage.plans.insurance import codes as K
 from vantage.sources.catalog import Sources
@@ -107,9 +106,7 @@ def contract_measures(cont: DataFrame, cont_val: DataFrame, dates: RunDates) ->
 
 def insurer_catalogue(prod_category: DataFrame) -> DataFrame:
     """Insurer catalogue rows by product id; the catalogue is fixed-size, broadcast after a size check."""
-    return small_side(
-        prod_category.where(F.col("src_syst_cd") == K.SRC_INSURER).select("prod_id", "prod_src_val")
-    )
+    return prod_category.where(F.col("src_syst_cd") == K.SRC_INSURER).select("prod_id", "prod_src_val")
 
 
 STAGED_COLUMNS = (

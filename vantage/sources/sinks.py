@@ -34,19 +34,35 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
-def read_partitioned(spark, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def replace_partition(df: DataFrame, path: str, partition_col: str, value: object) -> None:
+    """Make ``df``, which holds rows of one partition only, that partition's whole content.
+
+    A run without rows leaves the partition empty instead of keeping old rows.
+    """
+    df = materialize(df)
+    if df.isEmpty():
+        df.drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+    else:
+        write_partitions(df, path, partition_col)
 
 
 def has_table(spark, path: str) -> bool:
-    """True when ``path`` holds a readable parquet table (a missing path is no table)."""
+    """True when ``path`` holds a parquet table; a missing or still empty folder is none.
+
+    Any other error is raised, so a table that cannot be read is never taken
+    for one that does not exist.
+    """
     from pyspark.errors import AnalysisException
 
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True
+
+
+def read_stored(spark, path: str, schema: str) -> DataFrame:
+    """The rows stored under ``path``, none if nothing has been stored yet."""
+    return spark.read.schema(schema).parquet(path) if has_table(spark, path) else spark.createDataFrame([], schema)

@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vantage.functions.columns import month_key, parse_ymd
-from vantage.sources.sinks import has_table, materialize, write_partitions
+from vantage.sources.schemas import SCHEMAS
+from vantage.sources.sinks import has_table, materialize, read_stored, write_partitions
 
 MONEY_SUM = "decimal(28,2)"
 
-# Buckets of the upserted cancellation table; a batch rewrites only the buckets its keys fall in.
-UPSERT_BUCKETS = 64
-
 
 def stream_source(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over a parquet table stored as one file or as a folder of files.
@@ -53,7 +51,7 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def run_available(stream: DataFrame, handler, paths: StreamPaths, timeout_s: int = 3600) -> None:
+def run_available(stream: DataFrame, handler, paths: StreamPaths) -> None:
     """Process everything available now in micro-batches, then stop."""
     q = (
         stream.writeStream.foreachBatch(handler)
@@ -61,12 +59,7 @@ def run_available(stream: DataFrame, handler, paths: StreamPaths, timeout_s: int
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError("stream did not finish in time")
-    if q.exception() is not None:
-        raise q.exception()
+    q.awaitTermination()  # raises what stopped the stream
 
 
 # ---------------------------------------------------------------- claims per policy and report month
@@ -109,7 +102,8 @@ def claims_stream_monthly(spark: SparkSession, source: DataFrame, paths: StreamP
 
 
 def claims_monthly_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    partials = spark.read.parquet(paths.table("partials"))
+    schema = f"cpz string, report_month int, n_rows bigint, sum_payout {MONEY_SUM}, batch_id bigint"
+    partials = read_stored(spark, paths.table("partials"), schema)
     return partials.groupBy("cpz", "report_month").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.coalesce(F.sum("sum_payout"), F.lit(0)).cast(MONEY_SUM).alias("sum_payout"),
@@ -117,7 +111,8 @@ def claims_monthly_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def too_late_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table("too_late")).drop("batch_id")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["claim_feed"].fields)
+    return read_stored(spark, paths.table("too_late"), f"{schema}, batch_id bigint").drop("batch_id")
 
 
 # ---------------------------------------------------------------- exact repeats
@@ -154,7 +149,8 @@ def claims_stream_dedup(spark: SparkSession, source: DataFrame, paths: StreamPat
     """
     columns = source.columns
     run_available(source, dedup_batch(spark, columns, paths), paths)
-    return spark.read.parquet(paths.table("distinct_rows")).select(*columns)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in source.schema.fields)
+    return read_stored(spark, paths.table("distinct_rows"), f"{schema}, batch_id bigint").select(*columns)
 
 
 # ---------------------------------------------------------------- latest cancellation per policy and feed
@@ -168,36 +164,30 @@ def _winner(df: DataFrame) -> DataFrame:
     )
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("kod_cislo_zmluvy", "feed_cd"), F.lit(UPSERT_BUCKETS)).cast("int")
-
+def upsert_batch(paths: StreamPaths):
+    """foreachBatch handler: store the batch's winners as a partition of their own.
 
-def upsert_batch(spark: SparkSession, paths: StreamPaths):
-    """foreachBatch handler: merge the batch's winners into the buckets of the keyed table they touch."""
-    store = paths.table("latest")
+    A replayed batch replaces its partition, and a crash leaves all others alone.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "kod_cislo_zmluvy", "feed_cd", parse_ymd("d_storna").alias("canceled_dt"), F.col("load_ts").alias("last_load_ts")
         ).where(F.col("canceled_dt").isNotNull())
-        incoming = _winner(rows).withColumn("bucket", _bucket())
-        if has_table(spark, store):
-            touched = incoming.select("bucket").distinct()
-            current = spark.read.parquet(store).join(touched, "bucket", "left_semi").drop("bucket")
-            incoming = _winner(current.unionByName(incoming.drop("bucket"))).withColumn("bucket", _bucket())
-        # Stored before the overwrite, because the merged rows are read from the table being replaced.
-        write_partitions(materialize(incoming), store, "bucket")
+        write_partitions(_winner(rows).withColumn("batch_id", F.lit(batch_id)), paths.table("latest"), "batch_id")
 
     return handle
 
 
 def cancel_stream_upsert(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Latest delivered cancellation date per (policy number, feed), upserted batch by batch.
+    """Latest delivered cancellation date per (policy number, feed), merged from the batches' winners.
 
     Rows whose date text is not a real ``yyyyMMdd`` date are ignored.  The
     greatest ``load_ts`` wins and equal ``load_ts`` go to the later date, a
     merge that is associative and commutative, so replays and batch order do
     not change the table.
     """
-    run_available(source, upsert_batch(spark, paths), paths)
-    return spark.read.parquet(paths.table("latest")).select("kod_cislo_zmluvy", "feed_cd", "canceled_dt", "last_load_ts")
+    run_available(source, upsert_batch(paths), paths)
+    stamp = source.schema["load_ts"].dataType.simpleString()
+    schema = f"kod_cislo_zmluvy string, feed_cd string, canceled_dt date, last_load_ts {stamp}, batch_id bigint"
+    return _winner(read_stored(spark, paths.table("latest"), schema))
