@@ -16,6 +16,8 @@ from vantage.llm.textblocks import LOWER, WORD_CHARACTER, SpanHasher, ragged, ru
 WINDOW = 10
 #: The benchmark is searched for in parts of about this many bytes, each of which every task holds whole.
 PART_BYTES = 16 << 20
+#: Bytes of text under one index.
+SHARD_BYTES = 4 << 20
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -53,7 +55,7 @@ class Phrases:
 
 def _search(texts: pa.Array, phrases: Phrases) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each text: its number of words, the merged hit spans' starts and ends, and the items found."""
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, SHARD_BYTES):
         starts, ends, first = runs(WORD_CHARACTER[block.raw], block.at)
         words = np.diff(first)
         numbers = phrases.numbers(SpanHasher(LOWER[block.raw])(starts, ends))

@@ -29,6 +29,7 @@ SIMILAR = 0.8
 BANDS = 36
 BAND_ROWS = 7
 PAIRS_AT_ONCE = 200
+SKETCHED_BYTES = 2 << 20
 #: Leaders of leaders are followed for up to two to the power of this many steps.
 JUMPS = 3
 #: Texts of a band that meet in one task are at most twice this many on average.
@@ -64,7 +65,7 @@ def sketch_bands(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).reshape(BANDS, BAND_ROWS)
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), SKETCHED_BYTES):
                 rows = block.last - block.first
                 row, shingle, n = shingles(block)
                 kept = sketches(row, shingle, 1 + np.log(n), rows, BANDS * BAND_ROWS)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -100,7 +100,7 @@ class SpanHasher:
     """64-bit hashes of arbitrary spans of ``values``, equal for equal contents wherever they lie."""
 
     def __init__(self, values: np.ndarray):
-        size = 1 << max(16, int(len(values)).bit_length())
+        size = max(BLOCK_BYTES, 1 << max(len(values) - 1, 1).bit_length())
         up, self._down = _powers(size)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=self._sums[1:])

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import islice
 
-import numpy as np
 from tokenizers import Tokenizer
 
 CHUNK = re.compile(r"\s*\S+|\s+")
@@ -23,8 +23,8 @@ PUNCTUATED = re.compile(r"(\n?[^\W\d_]+)([.,;:!?]+)")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: White space other than the single spaces and line ends that ordinary prose has.
 OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["  ", " \n", "\n ", "\n\n"]
-#: Words kept per process; the older half goes when the cache is full.
-CACHED_WORDS = 400_000
+#: Words kept per process.  When the cache is full the newer half goes, as common words come early.
+CACHED_WORDS = 700_000
 BATCH_WORDS = 20_000
 
 
@@ -38,13 +38,13 @@ class ChunkEncoder:
 
     def _encode(self, chunks: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def _learn(self, words: list[str]) -> None:
         """Add words, each standing for itself after a space, or after the line end it begins with."""
         if len(self._ids) + len(words) > CACHED_WORDS:
-            for old in list(islice(self._ids, len(self._ids) // 2)):
-                del self._ids[old]
+            for rare in list(islice(self._ids, len(self._ids) // 2, None)):
+                del self._ids[rare]
         known, split, new = self._ids, {}, {}
         for word in words:
             if parts := PUNCTUATED.fullmatch(word):
