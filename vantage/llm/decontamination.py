@@ -17,7 +17,7 @@ WINDOW = 10
 #: The benchmark is searched for in parts of about this many bytes, each of which every task holds whole.
 PART_BYTES = 16 << 20
 #: Bytes of text under one index.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 SPANS = "array<struct<start: int, end: int>>"
 
 

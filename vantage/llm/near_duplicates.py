@@ -29,7 +29,7 @@ SIMILAR = 0.8
 BANDS = 36
 BAND_ROWS = 7
 PAIRS_AT_ONCE = 200
-SKETCHED_BYTES = 2 << 20
+SKETCHED_BYTES = 1 << 20
 #: Leaders of leaders are followed for up to two to the power of this many steps.
 JUMPS = 3
 #: Texts of a band that meet in one task are at most twice this many on average.

@@ -81,7 +81,11 @@ def runs(inside: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return starts, ends, np.searchsorted(starts, at)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(BLOCK_BYTES)
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     ones = np.ones(1, np.uint64)
     up = np.multiply.accumulate(np.concatenate([ones, np.full(size, _BASE, np.uint64)]))
@@ -100,8 +104,7 @@ class SpanHasher:
     """64-bit hashes of arbitrary spans of ``values``, equal for equal contents wherever they lie."""
 
     def __init__(self, values: np.ndarray):
-        size = max(BLOCK_BYTES, 1 << max(len(values) - 1, 1).bit_length())
-        up, self._down = _powers(size)
+        up, self._down = _usual_powers() if len(values) <= BLOCK_BYTES else _powers(len(values))
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=self._sums[1:])
 

@@ -24,7 +24,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 #: White space other than the single spaces and line ends that ordinary prose has.
 OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["  ", " \n", "\n ", "\n\n"]
 #: Words kept per process.  When the cache is full the newer half goes, as common words come early.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 BATCH_WORDS = 20_000
 
 
