@@ -4,13 +4,14 @@ Two texts are linked when at least 0.8 of their distinct five-word shingles are
 common.  Texts that share a band are first compared with the band's best
 connected text, which settles most of a large group with one comparison each.
 Of the pairs that this leaves in different groups, those with similar sketches
-are then compared one by one.
+are then compared one by one, until their groups are connected.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,9 @@ PAIRS_AT_ONCE = 200
 SKETCHED_BYTES = 1 << 20
 #: Leaders of leaders are followed for up to two to the power of this many steps.
 JUMPS = 3
-#: Texts of a band that meet in one task are at most twice this many on average.
+#: Texts of a band that meet in one task are at most twice this many, or twice this many bytes, on average.
 BLOCK_TEXTS = 512
+BLOCK_TEXT_BYTES = 16 << 20
 #: Sketches of texts with a similarity of 0.8 agree in less than this share with a probability of 0.0001.
 LIKELY = 0.69
 
@@ -132,33 +134,53 @@ def _links(first: DataFrame, docs: DataFrame) -> DataFrame:
     placed = rows.select("band", "doc_id", "n").join(settled, "doc_id", "left")
     placed = placed.select("band", "doc_id", "n", F.coalesce("center", "doc_id").alias("center"))
     mixed = placed.groupBy("band").agg(F.min("center").alias("low"), F.max("center").alias("high")).where("low < high")
-    placed = stage(placed.join(mixed.select("band"), "band").join(first.select("doc_id", "sketch"), "doc_id"), "placed")
-    return stars.unionByName(verified(_likely_pairs(placed), texts))
+    placed = placed.join(mixed.select("band"), "band").join(first.select("doc_id", "sketch", "bands"), "doc_id")
+    return stars.unionByName(_missing_links(placed.join(texts, "doc_id")))
 
 
-def _likely_pairs(placed: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of one band and different centers whose sketches look similar enough.
+def _missing_links(placed: DataFrame) -> DataFrame:
+    """Verified pairs ``(a, b)`` that connect the different centers of a band wherever texts are similar enough.
 
     A band's texts are dealt into blocks, and every two blocks meet in one
     task, so no task holds more than two blocks however large the band is.
+    Pairs are compared in the first band that they share.  Once a pair
+    has connected two centers, their other pairs add nothing and are left out.
     """
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    def connect(rows: pd.DataFrame) -> pd.DataFrame:
         sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-        doc, center = rows["doc_id"].to_numpy(), rows["center"].to_numpy()
+        bands, band = np.stack(rows["bands"].to_list()), rows["band"].iloc[0]
+        _, group = np.unique(rows["center"].to_numpy(), return_inverse=True)
+        own, doc, text = rows["own"].to_numpy(), rows["doc_id"].to_numpy(), rows["text"].to_list()
+        within = rows["low"].iloc[0] == rows["high"].iloc[0]
+        content = lru_cache(maxsize=None)(lambda i: _distinct_shingles(text[i]))
         found = []
         for i in range(len(rows) - 1):
-            others = i + 1 + np.flatnonzero(center[i + 1 :] != center[i])
-            likely = others[(sketch[others] == sketch[i]).mean(axis=1) >= LIKELY]
-            found.append(np.stack([np.full(len(likely), doc[i]), doc[likely]], axis=1))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame(pairs, columns=["a", "b"])
-
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+            others = i + 1 + np.flatnonzero((group[i + 1 :] != group[i]) & (within | (own[i + 1 :] != own[i])))
+            others = others[(sketch[others] == sketch[i]).mean(axis=1) >= LIKELY]
+            shared = bands[others] == bands[i]
+            for j in others[bands[i][shared.argmax(axis=1)] == band].tolist():
+                if group[i] == group[j]:
+                    continue
+                both = len(content(i)) + len(content(j))
+                common = len(np.intersect1d(content(i), content(j), assume_unique=True))
+                if common >= SIMILAR * (both - common) - 1e-9:
+                    found.append((doc[i], doc[j]))
+                    group[group == group[j]] = group[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    size = placed.groupBy("band").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_TEXT_BYTES, F.lit(1)))
     own = F.pmod(F.xxhash64("doc_id"), blocks)
-    dealt = placed.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = placed.join(size, "band")
+    dealt = dealt.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    return dealt.groupBy("band", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    return dealt.drop("n", "bytes", "other").groupBy("band", "low", "high").applyInPandas(connect, "a long, b long")
+
+
+def _distinct_shingles(text: str) -> np.ndarray:
+    (block,) = text_blocks(pa.array([text], pa.large_string()))
+    return shingles(block)[1]
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
