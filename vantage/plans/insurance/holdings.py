@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vantage.config import RunDates
-from vantage.functions.columns import strict_greatest, strict_least
+from vantage.config import RunDates, month_end
+from vantage.functions.columns import normalize_key, parse_ymd, strict_greatest, strict_least
 from vantage.operators.aggregates import capped_min, nth_values, sum_if, survivor
 from vantage.operators.joins import flag_match, on_spine
 from vantage.plans.insurance import codes as K
-from vantage.plans.insurance.staging import eligible_contracts
+from vantage.plans.insurance.staging import eligible_contracts, policy_number_map
+from vantage.sources.catalog import Sources
+from vantage.sources.sinks import materialize
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -211,29 +215,37 @@ def covered_month_ends(df: DataFrame, start: str, end: str, months: DataFrame) -
     return keyed.join(cal.select("month_id"), "month_id", "left_semi")
 
 
-def portfolio_by_month(
-    cont: DataFrame, cont_gen: DataFrame, cont_val: DataFrame, prod_category: DataFrame, months: DataFrame
-) -> DataFrame:
-    """For each month end E of ``months``: eligible insurer policies valid at E by line, with premium.
+def covered_years(df: DataFrame, start: str, end: str, years: range) -> DataFrame:
+    """Rows of ``df`` once for each year on whose last day they are valid, with ``month_id``."""
+    ends = F.array(*[F.lit(month_end(100 * y + 12)) for y in years])
+    valid = F.filter(ends, lambda e: (F.col(start) <= e) & (F.col(end) > e))
+    return df.withColumn("month_end", F.explode(valid)).withColumn("month_id", F.year("month_end") * 100 + 12)
 
-    Versions and premium measures are expanded into the month ends they
-    cover (``covered_month_ends``) and matched on ``(month_id, cont_id)``.
-    """
-    eligible = eligible_contracts(cont).select("cont_id")
+
+def held_by_line(
+    cont: DataFrame, cont_gen: DataFrame, prod_category: DataFrame, cover: Callable[[DataFrame, str, str], DataFrame]
+) -> DataFrame:
+    """``(month_id, cont_id, product_line)``: eligible insurer policies valid at the month ends that ``cover`` finds."""
     versions = cont_gen.select("cont_id", "prod_id", "cont_gen_start_dt", "cont_gen_end_dt").join(
-        eligible, "cont_id", "left_semi"
+        eligible_contracts(cont).select("cont_id"), "cont_id", "left_semi"
     )
-    covered = covered_month_ends(versions, "cont_gen_start_dt", "cont_gen_end_dt", months)
+    covered = cover(versions, "cont_gen_start_dt", "cont_gen_end_dt")
     one = survivor(covered, ["month_id", "cont_id"], [F.col("prod_id").desc()])
     lines = catalogue_lines(prod_category, key="prod_id")
-    held = one.join(lines, "prod_id").select("month_id", "cont_id", "product_line")
+    return one.join(lines, "prod_id").select("month_id", "cont_id", "product_line")
+
+
+def line_premiums(
+    held: DataFrame, cont: DataFrame, cont_val: DataFrame, cover: Callable[[DataFrame, str, str], DataFrame]
+) -> DataFrame:
+    """Policies and yearly premium per month and line of ``held``."""
     premiums = (
         cont_val.where(F.col("meas_cd") == K.YEARLY_PREMIUM)
-        .join(eligible, "cont_id", "left_semi")
+        .join(eligible_contracts(cont).select("cont_id"), "cont_id", "left_semi")
         .select("cont_id", "cont_val_am", "cont_val_start_dt", "cont_val_end_dt")
     )
     prem = (
-        covered_month_ends(premiums, "cont_val_start_dt", "cont_val_end_dt", months)
+        cover(premiums, "cont_val_start_dt", "cont_val_end_dt")
         .groupBy("month_id", "cont_id")
         .agg(F.max("cont_val_am").alias("premium"))
     )
@@ -245,3 +257,47 @@ def portfolio_by_month(
             F.coalesce(F.sum("premium"), zero_money()).cast(MONEY_SUM).alias("premium"),
         )
     )
+
+
+def portfolio_by_month(
+    cont: DataFrame, cont_gen: DataFrame, cont_val: DataFrame, prod_category: DataFrame, months: DataFrame
+) -> DataFrame:
+    """For each month end E of ``months``: eligible insurer policies valid at E by line, with premium.
+
+    Versions and premium measures are expanded into the month ends they
+    cover (``covered_month_ends``) and matched on ``(month_id, cont_id)``.
+    """
+
+    def cover(df: DataFrame, start: str, end: str) -> DataFrame:
+        return covered_month_ends(df, start, end, months)
+
+    return line_premiums(held_by_line(cont, cont_gen, prod_category, cover), cont, cont_val, cover)
+
+
+def loss_ratio(src: Sources, years: range) -> DataFrame:
+    """Per year and product line: year-end policies and premium, the year's claim payouts, and their ratio.
+
+    A claim belongs to the year it occurred in and counts once for each line
+    that has a policy of its number; exact repeats count once.  Payouts are
+    summed per policy number before they meet the policies, so a number with
+    very many claims is one row by then.
+    """
+
+    def cover(df: DataFrame, start: str, end: str) -> DataFrame:
+        return covered_years(df, start, end, years)
+
+    held = materialize(held_by_line(src.cont, src.cont_gen, src.prod_category, cover))
+    children = policy_number_map(src.cont, src.cont_rltd).withColumnRenamed("cont_acct", "child_acct")
+    numbers = eligible_contracts(src.cont).join(children, "cont_id", "left")
+    numbers = numbers.select("cont_id", normalize_key(F.coalesce("child_acct", "cont_acct")).alias("cpz"))
+    insured = held.join(numbers, "cont_id").select("month_id", "product_line", "cpz").distinct()
+    occurred = F.col("d_vzniku_pu")
+    claims = src.claim_feed.where(occurred.between(f"{years[0]}0101", f"{years[-1]}1231")).distinct()
+    claims = claims.select("cpz", "plnenie", (F.year(parse_ymd(occurred)) * 100 + 12).alias("month_id"))
+    paid = claims.groupBy("month_id", "cpz").agg(F.sum("plnenie").alias("payout"))
+    paid = insured.join(paid, ["month_id", "cpz"]).groupBy("month_id", "product_line").agg(F.sum("payout").alias("payout"))
+    out = line_premiums(held, src.cont, src.cont_val, cover).join(paid, ["month_id", "product_line"], "left")
+    out = out.withColumn("payout", F.coalesce("payout", zero_money()).cast(MONEY_SUM))
+    ratio = F.try_divide(F.col("payout").cast("double"), F.col("premium").cast("double")).alias("loss_ratio")
+    year = F.floor(F.col("month_id") / 100).cast("int").alias("year")
+    return out.select(year, "product_line", "n_contracts", "premium", "payout", ratio)

@@ -260,6 +260,10 @@ def portfolio_by_month_query(spark: SparkSession, root: str) -> DataFrame:
     return holdings.portfolio_by_month(src.cont, src.cont_gen, src.cont_val, src.prod_category, src.client_base)
 
 
+def loss_ratio_query(spark: SparkSession, root: str, years: range = range(2021, 2025)) -> DataFrame:
+    return holdings.loss_ratio(_src(spark, root), years)
+
+
 # ---------------------------------------------------------------- feeds and audits
 
 
