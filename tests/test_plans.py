@@ -49,6 +49,31 @@ def test_history_reads_prune_month_partitions(spark, tmp_path):
     assert [r.customerid for r in monthly.prev_month(hist, D).collect()] == [1]
 
 
+def test_one_history_scan_gives_what_the_single_reads_give(spark, tmp_path):
+    path = str(tmp_path / "history")
+    # Made-up stored months: customer 1 has all, customer 2 only an old one, customer 3 only the last.
+    rows = [(m, 1, m % 7, 10 * m % 11) for m in (*range(202307, 202313), *range(202401, 202406))]
+    rows += [(202308, 2, 4, 1), (202405, 3, 2, 0)]
+    numbers = [c for c in monthly.feature_types() if c not in ("month_id", "customerid")]
+    made = spark.createDataFrame(rows, "month_id int, customerid bigint, a int, b int")
+    types = monthly.feature_types()
+    made = made.select(
+        "month_id", "customerid", *[(F.col("ab"[i % 2]) + i % 3).cast(types[c]).alias(c) for i, c in enumerate(numbers)]
+    )
+    made.write.partitionBy("month_id").parquet(path)
+    history = monthly.read_history(spark, path)
+    together = monthly.history_reads(history, D)
+    assert _plan(together).count("FileScan") == 1
+    found = {r.customerid: r.asDict() for r in together.collect()}
+    assert set(found) == {1, 2, 3}
+    for read in (monthly.prev_month, monthly.prev_quarter, monthly.history_quarter, monthly.history_year):
+        single = {r.customerid: r.asDict() for r in read(history, D).collect()}
+        assert single
+        for customer, row in found.items():
+            for name in read(history, D).columns[1:]:
+                assert (row[name] or 0) == (single.get(customer, {}).get(name) or 0), (customer, name)
+
+
 def test_one_row_per_spine_customer_and_capped_recency(spark, sf0001, flagship):
     rows = flagship.collect()
     spine = load_sources(spark, sf0001).client_base.where(F.col("month_id") == D.month_id)

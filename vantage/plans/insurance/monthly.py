@@ -11,6 +11,7 @@ months so that later months can read them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -322,37 +323,38 @@ def _any(expr: Column) -> Column:
     return F.when(expr > 0, F.lit(1)).otherwise(F.lit(0))
 
 
-def history_quarter(history: DataFrame, dates: RunDates) -> DataFrame:
-    """Ten sums and maxima per customer over the two months before the as-of month."""
-    h = history_months(history, dates.month_key(-2), dates.month_key(-1))
-    s = F.sum
+def _quarter_features(value: Callable[[str], Column]) -> list[Column]:
+    """The ten quarterly aggregates over the stored features that ``value`` reads."""
+
+    def s(name: str) -> Column:
+        return F.sum(value(name))
+
     life_opened = s("c_opened_risk_life_ins") + s("c_opened_invest_life_ins") + s("c_opened_reg_expenses_ins")
     life_held = s("c_risk_life_ins") + s("c_invest_life_ins") + s("c_reg_expenses_ins")
-    return h.groupBy("customerid").agg(
+    return [
         s("sum_payout_ins_m").alias("q_sum_payout_ins"),
         s("c_claim_ins_m").alias("q_c_claim_ins"),
-        F.max("i_work_travel_ins").alias("q_i_work_travel_ins"),
-        F.max("i_owed_ins_m").alias("q_i_owed_ins"),
+        F.max(value("i_work_travel_ins")).alias("q_i_work_travel_ins"),
+        F.max(value("i_owed_ins_m")).alias("q_i_owed_ins"),
         s("c_claim_denied_ins_m").alias("q_c_claim_denied_ins"),
-        F.max("i_reminder_ins_m").alias("q_i_reminder_ins"),
+        F.max(value("i_reminder_ins_m")).alias("q_i_reminder_ins"),
         _any(life_opened).alias("q_i_opened_life_ins"),
         _any(s("c_opened_ins") - life_opened).alias("q_i_opened_nonlife_ins"),
         _any(s("c_active_ins") - life_held).alias("q_i_nonlife_ins"),
         _any(life_held).alias("q_i_life_ins"),
-    )
+    ]
 
 
-def history_year(history: DataFrame, dates: RunDates) -> DataFrame:
-    """Eleven sums and maxima per customer over the eleven months before the as-of month.
+def _year_features() -> list[Column]:
+    """The eleven yearly aggregates.
 
     As the feature set defines them, the yearly "opened" flags count held
     (not opened) regular-expenses policies.
     """
-    h = history_months(history, dates.month_key(-11), dates.month_key(-1))
     s = F.sum
     life_opened = s("c_opened_risk_life_ins") + s("c_opened_invest_life_ins") + s("c_reg_expenses_ins")
     life_held = s("c_risk_life_ins") + s("c_invest_life_ins") + s("c_reg_expenses_ins")
-    return h.groupBy("customerid").agg(
+    return [
         s("sum_payout_ins_m").alias("y_sum_payout_ins"),
         s("c_claim_ins_m").alias("y_c_claim_ins"),
         F.max("i_work_travel_ins").alias("y_i_work_travel_ins"),
@@ -364,6 +366,38 @@ def history_year(history: DataFrame, dates: RunDates) -> DataFrame:
         _any(s("c_active_ins") - life_held).alias("y_i_nonlife_ins"),
         _any(life_held).alias("y_i_life_ins"),
         s("sum_duration_travel_ins").alias("y_sum_duration_travel_ins"),
+    ]
+
+
+def history_quarter(history: DataFrame, dates: RunDates) -> DataFrame:
+    """Ten sums and maxima per customer over the two months before the as-of month."""
+    h = history_months(history, dates.month_key(-2), dates.month_key(-1))
+    return h.groupBy("customerid").agg(*_quarter_features(F.col))
+
+
+def history_year(history: DataFrame, dates: RunDates) -> DataFrame:
+    """Eleven sums and maxima per customer over the eleven months before the as-of month."""
+    h = history_months(history, dates.month_key(-11), dates.month_key(-1))
+    return h.groupBy("customerid").agg(*_year_features())
+
+
+def history_reads(history: DataFrame, dates: RunDates) -> DataFrame:
+    """All that the monthly job reads from stored months, per customer and in one scan.
+
+    The columns are those of ``prev_month``, ``prev_quarter``,
+    ``history_quarter`` and ``history_year``; a month that a customer lacks
+    counts as 0 or gives NULL.
+    """
+
+    def within(first: int, last: int) -> Callable[[str], Column]:
+        months = F.col("month_id").between(dates.month_key(first), dates.month_key(last))
+        return lambda name: F.when(months, F.col(name))
+
+    return history_months(history, dates.month_key(-11), dates.month_key(-1)).groupBy("customerid").agg(
+        F.max(within(-1, -1)("c_active_ins")).alias("prev_c_active_ins"),
+        F.max(within(-3, -3)("sum_payment_year_ins")).alias("prev_q_sum_payment_year_ins"),
+        *_quarter_features(within(-2, -1)),
+        *_year_features(),
     )
 
 
@@ -419,17 +453,7 @@ def assemble(month: DataFrame, history: DataFrame, role_flags: DataFrame, dates:
     ``i_key_employee_ins`` and ``i_life_assured_ins``), so the left joins keep
     one row per spine customer.  A missing history month counts as 0.
     """
-    pm = prev_month(history, dates)
-    pq = prev_quarter(history, dates)
-    hq = history_quarter(history, dates)
-    hy = history_year(history, dates)
-    j = (
-        month.join(role_flags, "customerid", "left")
-        .join(pm, "customerid", "left")
-        .join(pq, "customerid", "left")
-        .join(hq, "customerid", "left")
-        .join(hy, "customerid", "left")
-    )
+    j = month.join(role_flags, "customerid", "left").join(history_reads(history, dates), "customerid", "left")
     c = F.col
 
     def z(name: str) -> Column:
