@@ -36,6 +36,23 @@ def test_toxicity_of_held_out_texts(spark, corpus):
     assert accuracy(scored, lambda i: int(i % 3 == 0)) > 0.95
 
 
+def test_toxicity_does_not_depend_on_unrelated_text(spark, corpus, monkeypatch):
+    # "zzfool" and "qqscum" stand for insults; the unrelated text has millions of other sequences.
+    texts = [prose(i, 60) + " zzfool qqscum" * (i % 3 == 0) for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
+    other = "".join(map(chr, np.random.default_rng(3).integers(0x400, 0x500, 2_000_000)))
+
+    def evidence(texts):
+        return {r.doc_id: (r.passage, r.whole) for r in toxicity.score_toxicity(corpus(texts), labels).collect()}
+
+    alone, beside = evidence(texts), evidence([*texts, other])
+    assert beside.pop(60) == (0, 0)
+    assert all(np.allclose(alone[i], beside[i]) for i in range(60))
+    monkeypatch.setattr(toxicity, "HELD_RATIOS", 0)
+    monkeypatch.setattr(toxicity, "PART_BYTES", 2000)
+    assert evidence(texts) == alone
+
+
 def test_quality_of_held_out_texts(spark, corpus):
     docs, labels = labelled(spark, corpus, lambda t: t[:100] + t[100:].upper().replace(" ", "!! "), "quality")
     scored = quality_passages.score_quality(docs, labels)

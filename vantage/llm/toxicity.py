@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +23,17 @@ from vantage.llm.textblocks import LOWER, Block, text_blocks
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Entries of the table of log-likelihood ratios that every task holds (a prime; 4 bytes each).
-#: Sequences that share an entry share the mean of their ratios.
-ENTRIES = 2_097_143
+#: Up to this many sequences with a ratio are sent whole to every task (about 25 bytes each).
+#: Beyond that the ratios are joined with the sequences of each part of the texts.
+HELD_RATIOS = 4_000_000
+#: Bytes of text in a part.
+PART_BYTES = 16 << 20
 #: Bytes in a passage.
 PASSAGE = 10
 #: This fold of the training rows fits the last step, the others the two models.
 CALIBRATION_FOLD = 4
 CALIBRATION_ROWS = 20_000
+EVIDENCE = "doc_id long, passage double, whole double"
 
 
 def _sequences(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +73,8 @@ def count_sequences(docs: DataFrame) -> DataFrame:
     return counts.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def log_ratios(counts: DataFrame) -> np.ndarray:
-    """``log P(next | before, toxic) - log P(next | before, ordinary)`` by table entry."""
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """``(gram, ratio)``: ``log P(next | before, toxic) - log P(next | before, ordinary)`` wherever it is not 0."""
     before, after = F.shiftright("gram", 8), F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
     history = Window.partitionBy("history")
     table = counts.select("*", before.alias("history"), after.alias("shorter"), F.shiftright(after, 8).alias("middle"))
@@ -84,20 +88,54 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
         chance[kind] = F.when(total > 0, own / total).otherwise(F.col("backoff"))
     table = table.select("gram", *(c.alias(k) for k, c in chance.items()))
     ratio = F.log(F.col("toxic")) - F.log(F.col("ordinary"))
-    entries = table.groupBy((F.col("gram") % ENTRIES).cast("int").alias("entry")).agg(F.avg(ratio).cast("float").alias("ratio"))
-    found = entries.toArrow()
-    out = np.zeros(ENTRIES, np.float32)
-    out[found["entry"].to_numpy()] = found["ratio"].to_numpy()
-    return out
-
-
-def _evidence(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
+    return table.select("gram", ratio.cast("float").alias("ratio")).where("ratio != 0")
+
+
+class Ratios:
+    """A hash table of ``(gram, ratio)`` rows; every other sequence has a ratio of 0."""
+
+    def __init__(self, rows: pa.Table):
+        grams, ratios = rows["gram"].to_numpy(), rows["ratio"].to_numpy()
+        self._bits = len(grams).bit_length() + 1
+        self._grams = np.full(1 << self._bits, -1)
+        self._ratios = np.zeros(1 << self._bits, np.float32)
+        slot = self._first_slot(grams)
+        while len(grams):
+            free = self._grams[slot] < 0
+            self._grams[slot[free]] = grams[free]
+            placed = self._grams[slot] == grams
+            self._ratios[slot[placed]] = ratios[placed]
+            grams, ratios, slot = grams[~placed], ratios[~placed], self._next_slot(slot[~placed])
+
+    def _first_slot(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self._bits)).astype(np.int64)
+
+    def _next_slot(self, slot: np.ndarray) -> np.ndarray:
+        return slot + 1 & (1 << self._bits) - 1
+
+    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
+        slot = self._first_slot(grams)
+        there = self._grams[slot]
+        out = np.where(there == grams, self._ratios[slot], np.float32(0))
+        left = np.flatnonzero((there != grams) & (there >= 0))
+        slot = slot[left]
+        while len(left):
+            slot = self._next_slot(slot)
+            there = self._grams[slot]
+            same = there == grams[left]
+            out[left[same]] = self._ratios[slot[same]]
+            on = ~same & (there >= 0)
+            left, slot = left[on], slot[on]
+        return out
+
+
+def _evidence(texts: pa.Array, ratios: Ratios) -> np.ndarray:
     """Per text, the mean ratio over its most toxic passage and over the whole."""
     out = np.zeros((len(texts), 2))
     for block in text_blocks(texts):
         grams, at = _sequences(block)
         sums = np.zeros(len(block.raw) + 1)
-        sums[at + 1] = ratios[grams % ENTRIES]
+        sums[at + 1] = ratios[grams]
         np.cumsum(sums, out=sums)
         lengths = np.diff(block.at)
         rows = np.flatnonzero(lengths >= ORDER)
@@ -121,16 +159,53 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
     return w
 
 
-def _with_evidence(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+def _with_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``(doc_id, passage, whole)`` for every row of ``docs``, by the stored ``ratios(gram, ratio)``."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    if ratios.count() > HELD_RATIOS:
+        return _with_joined_evidence(docs, ratios)
+    shared = docs.sparkSession.sparkContext.broadcast(Ratios(ratios.toArrow()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _evidence(batch.column(1), shared.value)
-            columns = [batch.column(0), pa.array(found[:, 0]), pa.array(found[:, 1])]
-            yield pa.record_batch(columns, ["doc_id", "passage", "whole"])
+            yield _measured(batch.column(0), batch.column(1), shared.value)
+
+    return docs.mapInArrow(measure, EVIDENCE)
+
+
+def _measured(ids: pa.Array, texts: pa.Array, ratios: Ratios) -> pa.RecordBatch:
+    found = _evidence(texts, ratios)
+    return pa.record_batch([ids, pa.array(found[:, 0]), pa.array(found[:, 1])], ["doc_id", "passage", "whole"])
+
+
+def _with_joined_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The same where no task can hold all ratios: each part of the texts meets those of its own sequences."""
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for block in text_blocks(batch.column(1), PART_BYTES):
+                rows = batch.slice(block.first, block.last - block.first)
+                yield pa.record_batch([pa.array(np.full(len(rows), part)), *rows.columns], ["part", "doc_id", "text"])
+                part += 1
+
+    def list_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column(0).to_numpy()
+            cuts = [0, *np.flatnonzero(np.diff(parts)) + 1, len(parts)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                for block in text_blocks(batch.column(1).slice(a, b - a), PART_BYTES):
+                    grams = np.unique(_sequences(block)[0])
+                    yield pa.record_batch([pa.array(np.full(len(grams), parts[a])), pa.array(grams)], ["part", "gram"])
+
+    def measure(texts: pa.Table, known: pa.Table) -> pa.Table:
+        ids, column = (texts[name].combine_chunks() for name in ("doc_id", "text"))
+        return pa.Table.from_batches([_measured(ids, column, Ratios(known))])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, passage double, whole double")
+    parts = stage(docs.mapInArrow(divide, "part long, doc_id long, text string"), "text-parts")
+    known = parts.select("part", "text").mapInArrow(list_sequences, "part long, gram long").join(ratios, "gram")
+    known = known.select("part", "gram", "ratio")
+    return parts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(measure, EVIDENCE)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -145,7 +220,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fitted = F.when(F.col("fold") != CALIBRATION_FOLD, F.col("label"))
     unlabelled = docs.select("text", F.lit(None).cast("int").alias("label"))
     counts = count_sequences(unlabelled.unionByName(known.select("text", fitted.alias("label"))))
-    ratios = log_ratios(stage(counts, "sequences"))
+    ratios = stage(log_ratios(stage(counts, "sequences")), "ratios")
     held = known.where(F.col("fold") == CALIBRATION_FOLD)
     ids = held.select("doc_id", "label").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
     sample = _with_evidence(held, ratios).join(ids, "doc_id").toPandas()
