@@ -108,6 +108,12 @@ def test_main_text_leaves_out_the_rest(spark):
     assert [r.n_chars for r in rows] == [len(r.text) for r in rows]
 
 
+def test_unclosed_boilerplate_ends_where_browsers_end_it():
+    page = '<article><p>Start</p><p class="ad">Buy<p>Text</p><ul><li>One<li class="ad">Buy<li>Two</ul><p>End</p></article>'
+    assert html_text.main_text(page) == "Start Text One Two End"
+    assert html_text.main_text("<head><title>T</title><body><p>Text") == "Text"
+
+
 def test_random_markup_never_fails():
     draw = random.Random(4)
     parts = ["<p>", "</p>", "<div>", "</div>", "<b>", "</a>", "<a>", "<table><tr><td>", "</body>", "<br/>", "<nav>", "x ", "&#0;", "<!--", "-->", "<", "</"]

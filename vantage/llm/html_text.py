@@ -23,7 +23,7 @@ INLINE = frozenset(
 )
 #: Elements that never hold main text.
 BOILERPLATE = frozenset(
-    "head script style noscript template nav header footer aside form button select textarea iframe object svg canvas "
+    "head title script style noscript template nav header footer aside form button select textarea iframe object svg canvas "
     "menu dialog".split()
 )
 #: The same by role, or by a word of the class or id.
@@ -47,29 +47,32 @@ ENDS_SIBLING = {
     "tr": ("tr", "td", "th"),
     "option": ("option",),
 }
-CONTAINERS = frozenset("body div table ul ol dl section article main".split())
+CONTAINERS = frozenset(
+    "body div table ul ol dl section article main nav header footer aside form menu dialog button select template object".split()
+)
+#: An open head ends where anything else begins.
+HEAD_CONTENT = frozenset("base link meta title style script noscript template".split())
 
 
 class Element:
     """A node of the page with the sums that its density needs."""
 
-    __slots__ = ("tag", "parent", "parts", "characters", "tags", "link_characters", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "skipped", "parts", "characters", "tags", "link_characters", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
+        self.tag, self.parent, self.skipped = tag, parent, skipped
         self.parts: list[str | Element] = []
         self.characters = self.tags = self.link_characters = self.link_tags = 0
         self.density = self.total = 0.0
 
 
 class PageParser(HTMLParser):
-    """Builds the tree of a page's elements without the boilerplate ones."""
+    """Builds the tree of a page's elements and marks the boilerplate ones, with all below them, as skipped."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.here = Element("body", None)
         self.order = [self.root]
-        self.skipping: list[str] = []
 
     def _leave(self, tags: tuple[str, ...], within: frozenset[str]) -> None:
         node = self.here
@@ -79,21 +82,15 @@ class PageParser(HTMLParser):
             node = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipping:
-            if tag == self.skipping[-1] and tag not in VOID:
-                self.skipping.append(tag)
-            return
+        if self.here.tag == "head" and tag not in HEAD_CONTENT:
+            self.here = self.here.parent
         if tag in ("html", "body"):
             return
-        if self.skips(tag, attrs):
-            if tag not in VOID:
-                self.skipping.append(tag)
-            return
         if tag in ENDS_PARAGRAPH:
             self._leave(("p",), CONTAINERS)
         if tag in ENDS_SIBLING:
             self._leave(ENDS_SIBLING[tag], CONTAINERS)
-        node = Element(tag, self.here)
+        node = Element(tag, self.here, self.here.skipped or self.skips(tag, attrs))
         self.here.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -115,14 +112,10 @@ class PageParser(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
+        if tag == "svg":
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
-            if tag == self.skipping[-1]:
-                self.skipping.pop()
-            elif tag == "body" or tag == "head":
-                self.skipping.clear()
-            return
         node = self.here
         while node.parent is not None and node.tag != tag:
             if tag in INLINE and node.tag not in INLINE:
@@ -132,8 +125,9 @@ class PageParser(HTMLParser):
             self.here = node.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
-            self.here.parts.append(data)
+        if self.here.tag == "head" and data.strip():
+            self.here = self.here.parent
+        self.here.parts.append(data)
 
 
 def measure(order: list[Element]) -> None:
@@ -189,6 +183,8 @@ def text_of(node: Element) -> str:
         part = stack.pop()
         if isinstance(part, str):
             out.append(part)
+        elif part.skipped:
+            continue
         elif part.tag in INLINE:
             stack.extend(reversed(part.parts))
         else:
@@ -205,7 +201,7 @@ def main_text(html: str | None) -> str:
     parser = PageParser()
     parser.feed(html)
     parser.close()
-    return " ".join(" ".join(map(text_of, main_elements(parser.order))).split())
+    return " ".join(" ".join(map(text_of, main_elements([n for n in parser.order if not n.skipped]))).split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
