@@ -114,6 +114,17 @@ def test_unclosed_boilerplate_ends_where_browsers_end_it():
     assert html_text.main_text("<head><title>T</title><body><p>Text") == "Text"
 
 
+LONG = "A sentence with a good many words in it, as the text of an article has them."
+
+
+def test_boilerplate_words_on_wrappers_do_not_hide_the_text():
+    side = '<div class="sidebar">Side</div>'
+    for inner in (f"<main><p>{LONG}</p></main>", f"<article><p>{LONG}</p></article>", f"<div><p>{LONG}</p></div>"):
+        assert html_text.main_text(f'<div class="content-sidebar-wrap">{inner}{side}</div>') == LONG
+        assert html_text.main_text(f'<main><div class="has-sidebar">{inner}{side}</div></main>') == LONG
+    assert html_text.main_text(f'<main><p>Short.</p><div id="comments"><p>{LONG}</p></div></main>') == "Short."
+
+
 def test_random_markup_never_fails():
     draw = random.Random(4)
     parts = ["<p>", "</p>", "<div>", "</div>", "<b>", "</a>", "<a>", "<table><tr><td>", "</body>", "<br/>", "<nav>", "x ", "&#0;", "<!--", "-->", "<", "</"]

@@ -26,13 +26,15 @@ BOILERPLATE = frozenset(
     "head title script style noscript template nav header footer aside form button select textarea iframe object svg canvas "
     "menu dialog".split()
 )
-#: The same by role, or by a word of the class or id.
+#: The same by role, or by a word of the class or id unless the element encloses the main text.
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu form".split())
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer "
     "header masthead cookie cookies consent notice banner popup modal newsletter subscribe share social related comment "
     "comments disqus".split()
 )
+#: A class or id of these words only is never that of an element around the main text without ``article`` or ``main``.
+OTHER_VOICES = frozenset("cookie cookies consent notice comment comments disqus".split())
 WORDS = re.compile(r"[a-z]+")
 #: An open paragraph ends where one of these begins.
 ENDS_PARAGRAPH = frozenset(
@@ -57,17 +59,21 @@ HEAD_CONTENT = frozenset("base link meta title style script noscript template".s
 class Element:
     """A node of the page with the sums that its density needs."""
 
-    __slots__ = ("tag", "parent", "skipped", "parts", "characters", "tags", "link_characters", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "skipped", "names", "size", "parts", "characters", "tags", "link_characters", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Element | None, skipped: bool = False, names: str = ""):
+        self.tag, self.parent, self.skipped, self.names = tag, parent, skipped, names
+        self.size = 0
         self.parts: list[str | Element] = []
         self.characters = self.tags = self.link_characters = self.link_tags = 0
         self.density = self.total = 0.0
 
 
 class PageParser(HTMLParser):
-    """Builds the tree of a page's elements and marks the boilerplate ones, with all below them, as skipped."""
+    """Builds the tree of a page's elements and marks those that are boilerplate by tag or role, with all below them.
+
+    ``names`` keeps the class and id of an element where they have a boilerplate word.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -90,7 +96,8 @@ class PageParser(HTMLParser):
             self._leave(("p",), CONTAINERS)
         if tag in ENDS_SIBLING:
             self._leave(ENDS_SIBLING[tag], CONTAINERS)
-        node = Element(tag, self.here, self.here.skipped or self.skips(tag, attrs))
+        skipped = self.here.skipped or self.skips(tag, attrs)
+        node = Element(tag, self.here, skipped, "" if skipped else self.suspect_names(attrs))
         self.here.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -102,13 +109,12 @@ class PageParser(HTMLParser):
             return True
         if tag in ("article", "main"):
             return False
-        for name, value in attrs:
-            if value and (name == "class" or name == "id"):
-                if not BOILERPLATE_WORDS.isdisjoint(WORDS.findall(value.lower())):
-                    return True
-            elif name == "hidden" or name == "role" and value in BOILERPLATE_ROLES:
-                return True
-        return False
+        return any(name == "hidden" or name == "role" and value in BOILERPLATE_ROLES for name, value in attrs)
+
+    @staticmethod
+    def suspect_names(attrs: list[tuple[str, str | None]]) -> str:
+        names = " ".join(value.lower() for name, value in attrs if value and (name == "class" or name == "id"))
+        return "" if not names or BOILERPLATE_WORDS.isdisjoint(WORDS.findall(names)) else names
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
@@ -130,6 +136,36 @@ class PageParser(HTMLParser):
         self.here.parts.append(data)
 
 
+def without_boilerplate(order: list[Element]) -> list[Element]:
+    """The elements that are not skipped, after a decision on those with a boilerplate word in their class or id.
+
+    The largest ``article`` or ``main`` is never skipped with an element around
+    it, nor is an element that has most of its text, or of the page's where there is none.
+    """
+    order = [n for n in order if not n.skipped]
+    for node in reversed(order):
+        node.size += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        if node.parent is not None:
+            node.parent.size += node.size
+    marked = [n for n in order if n.size and n.tag in ("article", "main") and not n.names]
+    marked = marked or [n for n in order if n.size and n.tag in ("article", "main")]
+    core = max(marked, key=lambda n: n.size, default=order[0])
+    around, node = {id(core)}, core
+    while node.parent is not None:
+        node = node.parent
+        around.add(id(node))
+    inside = {id(core)}
+    for node in order:
+        if id(node.parent) in inside:
+            inside.add(id(node))
+        if node.parent is not None and node.parent.skipped:
+            node.skipped = True
+        elif node.names and node.tag not in ("article", "main") and id(node) not in around:
+            other = any(OTHER_VOICES.issuperset(WORDS.findall(name)) for name in node.names.split())
+            node.skipped = other or id(node) not in inside or 2 * node.size <= core.size
+    return [n for n in order if not n.skipped]
+
+
 def measure(order: list[Element]) -> None:
     """Set every element's density and the sum of its children's; ``order`` lists parents first."""
     for node in reversed(order):
@@ -201,7 +237,7 @@ def main_text(html: str | None) -> str:
     parser = PageParser()
     parser.feed(html)
     parser.close()
-    return " ".join(" ".join(map(text_of, main_elements([n for n in parser.order if not n.skipped]))).split())
+    return " ".join(" ".join(map(text_of, main_elements(without_boilerplate(parser.order)))).split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
