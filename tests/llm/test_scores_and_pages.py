@@ -125,6 +125,13 @@ def test_boilerplate_words_on_wrappers_do_not_hide_the_text():
     assert html_text.main_text(f'<main><p>Short.</p><div id="comments"><p>{LONG}</p></div></main>') == "Short."
 
 
+def test_text_around_the_densest_element_is_kept():
+    assert html_text.main_text(f"<div>Intro.<br><div><p>{LONG}</p><p>{LONG}</p></div></div>") == f"Intro. {LONG} {LONG}"
+    links = "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>"
+    page = f"{links}<h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p></div><p>The <a href=c>end</a>.</p>"
+    assert html_text.main_text(page) == f"Title {LONG} {LONG} The end."
+
+
 def test_random_markup_never_fails():
     draw = random.Random(4)
     parts = ["<p>", "</p>", "<div>", "</div>", "<b>", "</a>", "<a>", "<table><tr><td>", "</body>", "<br/>", "<nav>", "x ", "&#0;", "<!--", "-->", "<", "</"]

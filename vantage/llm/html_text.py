@@ -2,8 +2,8 @@
 
 Every element gets its characters per tag, adjusted for the share of link text.
 The element whose children have the largest sum of densities holds the main
-text; the least density on its path to the body tells which further elements
-belong to it.
+text.  What else the page has belongs to it, too, except for lists of links that
+are less dense than every element on its path to the body.
 """
 
 from __future__ import annotations
@@ -190,8 +190,8 @@ def measure(order: list[Element]) -> None:
             node.parent.total += node.density
 
 
-def main_elements(order: list[Element]) -> list[Element]:
-    """The elements that hold the main text, in page order and without overlap."""
+def main_element(order: list[Element]) -> Element:
+    """The element that holds the main text; lists of links beside that text are marked as skipped."""
     measure(order)
     best = max(order, key=lambda n: n.total)
     path = [best]
@@ -199,16 +199,15 @@ def main_elements(order: list[Element]) -> list[Element]:
         path.append(path[-1].parent)
     for node in reversed(path):
         if node.tag in ("article", "main"):
-            return [node]
+            return node
     threshold = min(n.density for n in path)
-    if len(path) == 1:
-        return path
-    keep, inside = [], set(map(id, path))
-    for node in order:  # elements beside the path that are as dense as it belong to the text
-        if node is best or id(node.parent) in inside and id(node) not in inside and node.parent is not best:
-            if node is best or node.density >= threshold:
-                keep.append(node)
-    return keep
+    above, inside = set(map(id, path[1:])), set(map(id, path))
+    for node in order:
+        if id(node.parent) in above and id(node) not in inside and node.tag in CONTAINERS:
+            between = node.characters - node.link_characters
+            links = node.link_tags > 1 and between <= 3 * node.link_tags  # only separators besides
+            node.skipped = links and node.density < threshold
+    return order[0]
 
 
 def text_of(node: Element) -> str:
@@ -237,7 +236,7 @@ def main_text(html: str | None) -> str:
     parser = PageParser()
     parser.feed(html)
     parser.close()
-    return " ".join(" ".join(map(text_of, main_elements(without_boilerplate(parser.order)))).split())
+    return " ".join(text_of(main_element(without_boilerplate(parser.order))).split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
