@@ -37,6 +37,13 @@ def test_near_duplicates_share_a_class(corpus):
     assert found == {i: top(i) for i in range(len(texts))}
 
 
+def test_a_repeated_line_does_not_hide_a_near_duplicate(corpus):
+    texts = [prose(200 + i, 104) for i in range(20)]
+    texts += [" ".join([text, *[prose(300 + i, 15)] * 50]) for i, text in enumerate(texts)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_groups(corpus(texts)).collect()}
+    assert found == {i: i % 20 for i in range(40)}
+
+
 def test_no_documents_have_no_duplicates(odd):
     assert near_duplicates.duplicate_groups(odd.where("doc_id < 0")).count() == 0
 

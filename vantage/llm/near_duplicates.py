@@ -40,8 +40,8 @@ BLOCK_TEXT_BYTES = 16 << 20
 LIKELY = 0.69
 
 
-def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, shingle, occurrences) of the distinct shingles of each text, by row.
+def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """(row, shingle) of the distinct shingles of each text, by row.
 
     A text of one to four words is one shingle.
     """
@@ -55,13 +55,14 @@ def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((found, row))
     row, found = row[order], found[order]
     new = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (row[1:] != row[:-1])])[: len(found)])
-    return row[new], found[new], np.diff(np.append(new, len(found)))
+    return row[new], found[new]
 
 
 def sketch_bands(docs: DataFrame) -> DataFrame:
     """``(doc_id, digest, sketch, bands)``: a checksum of each whole text, its sketch and the keys of its bands.
 
-    ``sketch`` keeps one byte of every register.
+    ``sketch`` keeps one byte of every register.  All shingles weigh the same, so
+    registers agree with the probability of the similarity that links need.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +70,8 @@ def sketch_bands(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch.column(1), SKETCHED_BYTES):
                 rows = block.last - block.first
-                row, shingle, n = shingles(block)
-                kept = sketches(row, shingle, 1 + np.log(n), rows, BANDS * BAND_ROWS)
+                row, shingle = shingles(block)
+                kept = sketches(row, shingle, np.ones(len(shingle)), rows, BANDS * BAND_ROWS)
                 keys = mix(mix(kept.reshape(rows, BANDS, BAND_ROWS) ^ salts).sum(axis=2)).astype(np.int64)
                 full = np.bincount(row, minlength=rows) > 0
                 ends = pa.array(np.cumsum([0, *full * BANDS]).astype(np.int32))
@@ -100,7 +101,7 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 keys, sizes = [], []
                 for column in (2, 3):
                     (block,) = text_blocks(batch.column(column), 1 << 62)
-                    row, shingle, _ = shingles(block)
+                    row, shingle = shingles(block)
                     keys.append((row, mix(shingle ^ mix(row.astype(np.uint64)))))
                     sizes.append(np.bincount(row, minlength=batch.num_rows))
                 common = np.bincount(keys[0][0][np.isin(keys[0][1], keys[1][1])], minlength=batch.num_rows)
