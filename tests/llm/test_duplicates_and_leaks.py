@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import corpus_pipeline
 from made_texts import odd_texts, prose
 from vantage.llm import decontamination, near_duplicates, repeated_passages, secrets
 
@@ -44,6 +45,16 @@ def test_a_repeated_line_does_not_hide_a_near_duplicate(corpus):
     assert found == {i: i % 20 for i in range(40)}
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (prose(400 + i, 60) for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (3, b), (2, c), (None, d), (None, d), (None, None), (None, "")]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    found = sorted((r.doc_id or 0, r.text or "") for r in left.collect())
+    assert found == sorted([(1, a), (3, b), (2, c), (0, d), (0, "")])
+
+
 def test_no_documents_have_no_duplicates(odd):
     assert near_duplicates.duplicate_groups(odd.where("doc_id < 0")).count() == 0
 

@@ -185,7 +185,7 @@ def _distinct_shingles(text: str) -> np.ndarray:
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``(doc_id, class_id)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, digest, class_id)`` for every row of ``docs(doc_id, text)``; ``digest`` is the MD5 of the text.
 
     ``class_id`` is the smallest ``doc_id`` of the texts connected by links.
     Equal texts always share a class, null and empty ones together; other texts
@@ -199,4 +199,23 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "component")
     classes = first.select("digest", "doc_id").join(groups, "doc_id", "left")
     classes = classes.select("digest", F.coalesce("component", "doc_id").alias("class_id"))
-    return sketched.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")
+    return sketched.select("doc_id", "digest").join(classes, "digest").select("doc_id", "digest", "class_id")
+
+
+def without_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates, the one with the smallest id.
+
+    Different texts under one id are judged each for itself.  Rows without an
+    id give way to equal texts that have one, and else one of them stays.
+    """
+    groups = duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    kept = stage(groups.groupBy("doc_id", "digest").agg(F.count("*").alias("n")), "kept")
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+
+    def rows(keys: DataFrame) -> DataFrame:
+        keys = keys.select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+        same = F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+        return docs.withColumn("digest", digest).join(keys, same, "left_semi")
+
+    repeated = rows(kept.where("n > 1")).dropDuplicates(["doc_id", "digest"])
+    return rows(kept.where("n = 1")).unionByName(repeated).select(docs.columns)

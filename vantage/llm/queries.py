@@ -95,7 +95,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to."""
-    return near_duplicates.duplicate_groups(_table(spark, root, "documents"))
+    return near_duplicates.duplicate_groups(_table(spark, root, "documents")).select("doc_id", "class_id")
 
 
 def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
