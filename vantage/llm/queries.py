@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vantage.config import scratch_path
 from vantage.llm import (
+    bpe_trie,
     decontamination,
     html_text,
     near_duplicates,
@@ -19,6 +20,7 @@ from vantage.llm import (
     secrets,
     token_files,
     toxicity,
+    whitening,
 )
 from vantage.llm.stages import stage
 
@@ -102,3 +104,20 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats earlier text, and a checksum of what is left."""
     left = repeated_passages.remove_repeats(_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoding_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Number and checksum of every document's token ids, and a checksum of the text that they spell."""
+    path = _tokenizer("byte_bpe_50k.json")
+    both = bpe_trie.decode(bpe_trie.encode(_table(spark, root, "documents"), path), path)
+    return both.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's first four whitened components."""
+    return whitening.whiten(_table(spark, root, "embeddings"), 4)
