@@ -24,7 +24,7 @@ def equal(library, encoder, texts):
     for text, ids in zip(texts, encoder.encode(texts)):
         want = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == want, text[:200]
-        assert encoder.decode(ids) == library.decode(want, skip_special_tokens=False)
+        assert B.decode_ids(ids, PATH) == library.decode(want, skip_special_tokens=False)
 
 
 def random_texts(n):

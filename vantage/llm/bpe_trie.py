@@ -28,7 +28,7 @@ WIDE = regex.compile("[^\0-ԯ]")
 #: A word always begins at a single space between other characters, so long texts are cut there.
 CUT = regex.compile(r"(?<=\S) (?=\S)")
 PIECE = 1 << 20
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 #: Encoded words that a process keeps, and pairs of tokens whose fit it remembers.
 KEPT_WORDS = 300_000
 KEPT_PAIRS = 400_000
@@ -46,19 +46,23 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def token_bytes(vocabulary: dict) -> dict[int, bytes]:
+    """What each id of a parsed byte-level tokenizer file spells."""
+    characters = byte_characters()
+    spelt = {i: bytes(map(characters.__getitem__, token)) for token, i in vocabulary["model"]["vocab"].items()}
+    return spelt | {t["id"]: t["content"].encode() for t in vocabulary["added_tokens"]}
+
+
 class TrieEncoder:
-    """Encodes and decodes with a byte-level BPE file of the tokenizers library."""
+    """Encodes with a byte-level BPE file of the tokenizers library."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         self._splitter = Tokenizer.from_file(path).pre_tokenizer
-        characters = byte_characters()
-        spelt = lambda token: bytes(map(characters.__getitem__, token))
         vocabulary = stored["model"]["vocab"]
+        self.bytes_of = token_bytes(stored)
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        self.bytes_of = {i: spelt(token) for token, i in vocabulary.items()}
-        self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
         pattern = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self._special = regex.compile(f"({pattern})" if pattern else "(?!)()")
 
@@ -154,11 +158,6 @@ class TrieEncoder:
         get = self._known.__getitem__
         return [b"".join(p if isinstance(p, bytes) else b"".join(map(get, p)) for p in parts) for parts in split]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of little-endian unsigned 32-bit ids; bytes that are no UTF-8 become U+FFFD."""
-        tokens = map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())
-        return b"".join(tokens).decode(errors="replace")
-
 
 @lru_cache(maxsize=2)
 def trie_encoder(path: str) -> TrieEncoder:
@@ -166,6 +165,18 @@ def trie_encoder(path: str) -> TrieEncoder:
     return TrieEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def _spelling(path: str) -> dict[int, bytes]:
+    with open(path, encoding="utf-8") as file:
+        return token_bytes(json.load(file))
+
+
+def decode_ids(ids: bytes, tokenizer: str) -> str:
+    """The text of little-endian unsigned 32-bit ids; bytes that are no UTF-8 become U+FFFD."""
+    tokens = map(_spelling(tokenizer).__getitem__, np.frombuffer(ids, "<u4").tolist())
+    return b"".join(tokens).decode(errors="replace")
+
+
 def pieces(text: str) -> Iterator[str]:
     """``text`` in pieces of about ``PIECE`` characters whose encodings can be put together."""
     start = 0
@@ -208,11 +219,10 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
     """``tokens(doc_id, ids)`` with ``text``, what the ids spell, special tokens included; null ids spell nothing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = trie_encoder(tokenizer).decode
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                text = pa.array([spell(x or b"") for x in part.column(1).to_pylist()], pa.string())
+                text = pa.array([decode_ids(x or b"", tokenizer) for x in part.column(1).to_pylist()], pa.string())
                 yield pa.record_batch([*part.columns, text], ["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
