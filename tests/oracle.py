@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = (
     "party", "party_rltd", "party_indiv", "party_cont", "cont", "cont_rltd", "cont_gen", "cont_val",
-    "prod_category", "claim_feed", "cancel_feed", "client_base",
+    "prod_category", "claim_feed", "cancel_feed", "client_base", "policy_detail", "card_detail", "code_list",
+    "feature_history",
 )
 
 

@@ -79,7 +79,7 @@ def test_history_reads_stored_months(spark, folder, tmp_path):
     path = str(tmp_path / "features")
     monthly.backfill(src, [monthly.month_dates(D, -1), D], path)
     hist = monthly.read_history(spark, path)
-    prev = {r.customerid: r.prev_c_active_ins for r in monthly.prev_month(hist, D).collect()}
+    prev = {r.customerid: r.c_active_ins for r in monthly.prev_month(hist, D).collect()}
     # In May the June claims lie outside the window, so policy 100 counts once: 100, 102 and 103.
     assert prev == {1: 3}
 

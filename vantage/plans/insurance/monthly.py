@@ -24,6 +24,7 @@ from vantage.plans.insurance import codes as K
 from vantage.plans.insurance import details as Dt
 from vantage.plans.insurance import facts as Fa
 from vantage.plans.insurance import feeds, roles, staging
+from vantage.sources.backfill import run_unfinished
 from vantage.sources.catalog import Sources
 from vantage.sources.sinks import materialize, write_partitions
 
@@ -308,15 +309,13 @@ def history_months(history: DataFrame, lo: int, hi: int) -> DataFrame:
 def prev_month(history: DataFrame, dates: RunDates) -> DataFrame:
     """Active policy count per customer one month before the as-of month."""
     k = dates.month_key(-1)
-    return history_months(history, k, k).select("customerid", F.col("c_active_ins").alias("prev_c_active_ins"))
+    return history_months(history, k, k).select("customerid", "c_active_ins")
 
 
 def prev_quarter(history: DataFrame, dates: RunDates) -> DataFrame:
     """Active yearly premium per customer three months before the as-of month."""
     k = dates.month_key(-3)
-    return history_months(history, k, k).select(
-        "customerid", F.col("sum_payment_year_ins").alias("prev_q_sum_payment_year_ins")
-    )
+    return history_months(history, k, k).select("customerid", "sum_payment_year_ins")
 
 
 def _any(expr: Column) -> Column:
@@ -588,16 +587,13 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backfill(src: Sources, months: list[RunDates], path: str, **kw) -> list[int]:
-    """Run the job for each month, oldest first; each month reads the months stored before it.
+    """Run the job for each month that is not finished yet, oldest first; each reads the months stored before it.
 
-    Returns the stored month keys.  Rereading from storage keeps every plan
-    small: no month's plan contains the lineage of the months before it.
+    Returns the months that it ran.  A stopped backfill goes on with the month
+    it was in.  Rereading from storage keeps every plan small: no month's plan
+    contains the lineage of the months before it.
     """
-    done = []
-    for dates in sorted(months, key=lambda d: d.as_of):
-        run_month(src, dates, path, **kw)
-        done.append(dates.month_id)
-    return done
+    return run_unfinished(src.spark, months, path, lambda dates: run_month(src, dates, path, **kw))
 
 
 def default_store(spark: SparkSession, name: str = "insurance-features") -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.config import RunDates
+from vantage.config import RunDates, scratch_path
 from vantage.functions.columns import birth_number_age, flag, normalize_key
 from vantage.functions.protect import protect_column, rekey_protected, run_key, unprotect_column
 from vantage.operators.aggregates import survivor
@@ -310,7 +310,6 @@ def distinct_sample_query(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_date_quarantine_query(spark: SparkSession, root: str) -> DataFrame:
     """Feed rows with impossible date text, stored apart from the clean rows and read back."""
-    from vantage.config import scratch_path
 
     src = _src(spark, root)
     return feeds.split_feeds(src.claim_feed, src.cancel_feed, scratch_path(spark, "feed-quarantine"))
@@ -424,32 +423,37 @@ def _history(spark: SparkSession, root: str, dates: RunDates, offsets: list[int]
     return monthly.read_history(spark, path)
 
 
+def _stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The features that earlier monthly runs stored."""
+    return spark.read.parquet(f"{root.rstrip('/')}/feature_history.parquet")
+
+
 def prev_month_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
-    """Active policy count one month before D, read from a stored feature month built from ``root``."""
+    """Each customer's stored number of active policies one month before D."""
     from vantage.plans.insurance import monthly
 
-    return monthly.prev_month(_history(spark, root, dates, [-1]), dates)
+    return monthly.prev_month(_stored_features(spark, root), dates)
 
 
 def prev_quarter_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
-    """Active yearly premium three months before D, read from a stored feature month built from ``root``."""
+    """Each customer's stored yearly premium three months before D."""
     from vantage.plans.insurance import monthly
 
-    return monthly.prev_quarter(_history(spark, root, dates, [-3]), dates)
+    return monthly.prev_quarter(_stored_features(spark, root), dates)
 
 
 def history_quarter_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
-    """Ten aggregates over the two stored months before D (both months backfilled from ``root``)."""
+    """Ten aggregates per customer over the two stored months before D."""
     from vantage.plans.insurance import monthly
 
-    return monthly.history_quarter(_history(spark, root, dates, [-2, -1]), dates)
+    return monthly.history_quarter(_stored_features(spark, root), dates)
 
 
 def history_year_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
-    """Eleven aggregates over the eleven stored months before D (all backfilled from ``root``)."""
+    """Eleven aggregates per customer over the eleven stored months before D."""
     from vantage.plans.insurance import monthly
 
-    return monthly.history_year(_history(spark, root, dates, list(range(-11, 0))), dates)
+    return monthly.history_year(_stored_features(spark, root), dates)
 
 
 def feature_assembly_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
@@ -473,27 +477,29 @@ def insurance_features_backfill_query(spark: SparkSession, root: str, dates: Run
     return _history(spark, root, dates, [-2, -1, 0])
 
 
-def insurance_features_restart_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
-    """A backfill whose last month is run twice, as a resumed run does; the stored table is read back.
+def feature_backfill_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Policies, premium and their changes per customer for the twelve months up to D, each built on the ones before."""
+    from vantage.plans.insurance import customer_history, monthly
 
-    The second run of D replaces its partition instead of adding to it, so
-    the table holds each (month, customer) row exactly as one clean run.
-    """
-    from vantage.plans.insurance import monthly
+    path = scratch_path(spark, "customer-history")
+    months = [monthly.month_dates(dates, n) for n in range(-11, 1)]
+    customer_history.backfill(_src(spark, root), months, path)
+    return customer_history.read_customer_history(spark, path)
+
+
+def home_exposure_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Insured homes, their area, premium and last year's payouts per region and home type."""
+    from vantage.plans.insurance.exposure import home_exposure
+    from vantage.sources.details import DetailTables
 
     src = _src(spark, root)
-    path = monthly.default_store(spark)
-    months = [monthly.month_dates(dates, -1), dates]
-    monthly.backfill(src, months, path)
-    monthly.run_month(src, dates, path)
-    return monthly.read_history(spark, path)
+    return home_exposure(_staged(src, dates), DetailTables(spark, root).feeds(), src.claim_feed, dates)
 
 
 # ---------------------------------------------------------------- streams and stored links
 
 
 def _stream(spark: SparkSession, root: str, table: str):
-    from vantage.config import scratch_path
     from vantage.sources.catalog import table_path
     from vantage.sources.schemas import SCHEMAS
     from vantage.streaming.feeds import StreamPaths, stream_source
@@ -528,7 +534,6 @@ def cancel_stream_upsert_query(spark: SparkSession, root: str) -> DataFrame:
 
 def life_assured_links_store_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
     """Life-assured links stored per as-of date for D, the month before and D again (a rerun)."""
-    from vantage.config import scratch_path
     from vantage.plans.insurance.monthly import month_dates
 
     src = _src(spark, root)
