@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+import random
+from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from vantage.config import RunDates
@@ -12,7 +14,10 @@ from vantage.functions.protect import protect_column, unprotect_column
 from vantage.plans.insurance import feeds, roles
 from vantage.plans.insurance.detail_queries import drift
 from vantage.plans.insurance.details import life_person_links
+from vantage.sources import keyed
+from vantage.sources.keyed import KeyedTable
 from vantage.sources.schemas import SCHEMAS
+from vantage.sources.sinks import write_partitions
 from vantage.streaming import feeds as streams
 
 D = RunDates()
@@ -41,12 +46,48 @@ def test_empty_feeds_give_empty_tables(spark, scratch_dir):
 
 
 def test_a_replayed_batch_changes_nothing(spark, scratch_dir):
-    paths = streams.StreamPaths(scratch_dir)
-    handle = streams.upsert_batch(paths)
+    feed = "kod_cislo_zmluvy string, d_storna string, feed_cd string, load_ts timestamp"
     rows = [("1", "20240101", "PZP", datetime(2024, 1, 2)), ("1", "20240105", "PZP", datetime(2024, 1, 9))]
+    rows = spark.createDataFrame(rows, feed)
+    table = streams.latest_cancellations(spark, rows, streams.StreamPaths(scratch_dir))
+    handle = streams.upsert_batch(table)
     for i in (0, 1, 1, 0):
-        handle(spark.createDataFrame(rows[i : i + 1], "kod_cislo_zmluvy string, d_storna string, feed_cd string, load_ts timestamp"), i)
-    assert spark.read.parquet(paths.table("latest")).count() == 2
+        handle(rows.where(F.dayofmonth("load_ts") == (2, 9)[i]), i)
+    assert [tuple(r)[2:] for r in table.read().collect()] == [(date(2024, 1, 5), datetime(2024, 1, 9))]
+
+
+def _largest(df):
+    return df.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def test_merges_equal_one_grouping_of_all_rows(spark, scratch_dir):
+    rng = random.Random(2)
+    table, merged = KeyedTable(spark, f"{scratch_dir}/t", "k string, v int", ("k",), _largest), []
+    assert table.read().count() == 0
+    for n in (40, 0, 3, 1, 60):
+        rows = [(rng.choice([None, *"abcdefghij"]) and str(rng.randrange(99)), rng.randrange(1000)) for _ in range(n)]
+        merged += rows
+        table.merge(spark.createDataFrame(rows, "k string, v int"))
+        want = {k: max(v for x, v in merged if x == k) for k, _ in merged}
+        assert {tuple(r) for r in table.read().collect()} == set(want.items())
+
+
+def test_a_stop_in_mid_merge_leaves_the_version_before(spark, scratch_dir, monkeypatch):
+    table = KeyedTable(spark, f"{scratch_dir}/t", "k string, v int", ("k",), _largest)
+    rows = lambda v: spark.createDataFrame([(str(i), v) for i in range(100)], "k string, v int")
+    table.merge(rows(1))
+
+    def half(df, path, columns):
+        write_partitions(df.where("range < 32"), path, columns)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stop:
+        stop.setattr(keyed, "write_partitions", half)
+        with pytest.raises(KeyboardInterrupt):
+            table.merge(rows(2))
+    assert {r.v for r in table.read().collect()} == {1}
+    table.merge(rows(3))
+    assert [r.v for r in table.read().collect()] == [3] * 100
 
 
 def test_the_key_reaches_no_plan_and_no_file(spark):

@@ -19,7 +19,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partitions(df: DataFrame, path: str, partition_col: str | list[str]) -> None:
     """Replace only the partitions present in ``df``, atomically at job commit.
 
     Dynamic partition overwrite stages the new files and swaps each touched

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vantage.functions.columns import month_key, parse_ymd
+from vantage.sources.keyed import KeyedTable
 from vantage.sources.schemas import SCHEMAS
 from vantage.sources.sinks import has_table, materialize, read_stored, write_partitions
 
@@ -164,30 +165,33 @@ def _winner(df: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(paths: StreamPaths):
-    """foreachBatch handler: store the batch's winners as a partition of their own.
+def latest_cancellations(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> KeyedTable:
+    """The stored table of the latest cancellation per (policy number, feed)."""
+    stamp = source.schema["load_ts"].dataType.simpleString()
+    schema = f"kod_cislo_zmluvy string, feed_cd string, canceled_dt date, last_load_ts {stamp}"
+    return KeyedTable(spark, paths.table("latest"), schema, ("kod_cislo_zmluvy", "feed_cd"), _winner)
 
-    A replayed batch replaces its partition, and a crash leaves all others alone.
-    """
+
+def upsert_batch(table: KeyedTable):
+    """foreachBatch handler: merge the batch's rows with a real date into ``table``; a replay changes nothing."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "kod_cislo_zmluvy", "feed_cd", parse_ymd("d_storna").alias("canceled_dt"), F.col("load_ts").alias("last_load_ts")
         ).where(F.col("canceled_dt").isNotNull())
-        write_partitions(_winner(rows).withColumn("batch_id", F.lit(batch_id)), paths.table("latest"), "batch_id")
+        table.merge(rows)
 
     return handle
 
 
 def cancel_stream_upsert(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Latest delivered cancellation date per (policy number, feed), merged from the batches' winners.
+    """Latest delivered cancellation date per (policy number, feed), kept up to date in a keyed table.
 
     Rows whose date text is not a real ``yyyyMMdd`` date are ignored.  The
     greatest ``load_ts`` wins and equal ``load_ts`` go to the later date, a
     merge that is associative and commutative, so replays and batch order do
     not change the table.
     """
-    run_available(source, upsert_batch(paths), paths)
-    stamp = source.schema["load_ts"].dataType.simpleString()
-    schema = f"kod_cislo_zmluvy string, feed_cd string, canceled_dt date, last_load_ts {stamp}, batch_id bigint"
-    return _winner(read_stored(spark, paths.table("latest"), schema))
+    table = latest_cancellations(spark, source, paths)
+    run_available(source, upsert_batch(table), paths)
+    return table.read()
