@@ -7,6 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from vantage.plans.insurance import queries as Q
+from vantage.plans.insurance import reach
 from vantage.plans.insurance.feeds import claim_class
 from vantage.plans.insurance.holdings import catalogue_lines
 from vantage.plans.insurance.staging import staged_contracts
@@ -47,3 +48,28 @@ def test_payout_quantiles_rank_within_one_percent(spark, sf001):
             target = q * n
             # Some rank the value can take lies within 1% of n of the target rank.
             assert below - 0.01 * n - 1 <= target <= at_most + 0.01 * n + 1
+
+
+def test_reach_within_five_percent(spark, sf001, scratch_dir):
+    history = spark.read.parquet(f"{sf001}/feature_history.parquet")
+    rows = [(r.month_id, r.customerid if r.c_active_ins > 0 else None) for r in history.collect()]
+    months = sorted({m for m, _ in rows})
+    got = {tuple(r)[:2]: r.n_customers for r in Q.insured_reach_query(spark, sf001).collect()}
+    assert set(got) == {(a, b) for a in months for b in months if a <= b}
+    for (first, last), estimate in got.items():
+        exact = len({c for m, c in rows if first <= m <= last} - {None})
+        assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_reach_grows_month_by_month(spark, scratch_dir):
+    columns = "month_id int, customerid bigint, c_active_ins bigint"
+    rows = [(202312, 1, 1), (202312, 1, 1), (202312, 2, 0), (202401, 2, 0), (202402, 1, 2), (202402, 3, 1)]
+    stored = {}
+    for month in (202402, 202312, 202401):
+        reach.store_summaries(spark.createDataFrame([r for r in rows if r[0] == month], columns), scratch_dir)
+        before, stored = stored, {tuple(r)[:2]: r.n_customers for r in reach.reach(spark, scratch_dir).collect()}
+    assert stored == {
+        (202312, 202312): 1, (202312, 202401): 1, (202312, 202402): 2,
+        (202401, 202401): 0, (202401, 202402): 2, (202402, 202402): 2,
+    }
+    assert before.items() <= stored.items()

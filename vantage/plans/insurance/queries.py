@@ -7,6 +7,8 @@ as-of date and history horizon default to the typical monthly run
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from vantage.functions.protect import protect_column, rekey_protected, run_key,
 from vantage.operators.aggregates import survivor
 from vantage.operators.temporal import as_of, drop_where, join_as_of, window_flags
 from vantage.plans.insurance import codes as K
-from vantage.plans.insurance import feeds, holdings, roles, staging
+from vantage.plans.insurance import cover, feeds, holdings, roles, staging
 from vantage.sources.catalog import Sources, load_sources
 from vantage.sources.sinks import materialize
 
@@ -496,6 +498,47 @@ def home_exposure_query(spark: SparkSession, root: str, dates: RunDates = DEFAUL
     return home_exposure(_staged(src, dates), DetailTables(spark, root).feeds(), src.claim_feed, dates)
 
 
+# ---------------------------------------------------------------- days of cover
+
+
+def claim_cover_check_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every policy number and day with claims, set against the contract terms valid on that day."""
+    return cover.claim_cover_check(_src(spark, root))
+
+
+def cover_gaps_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Per customer, every stretch of days without any policy since the first one."""
+    return cover.cover_gaps(_src(spark, root), dates)
+
+
+def earned_premium_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Per month since 2012 and product line, the premium earned day by day while contracts were in cover."""
+    return cover.earned_premium(_src(spark, root), date(2012, 1, 1), dates.as_of)
+
+
+# ---------------------------------------------------------------- reach and lost numbers
+
+
+def insured_reach_query(spark: SparkSession, root: str) -> DataFrame:
+    """Different insured customers in every range of stored months, from one stored summary per month."""
+    from vantage.plans.insurance import reach
+
+    path = scratch_path(spark, "insured-customers")
+    reach.store_summaries(_stored_features(spark, root), path)
+    return reach.reach(spark, path)
+
+
+def unmatched_number_repair_query(spark: SparkSession, root: str) -> DataFrame:
+    """Contract numbers that the feeds' unknown policy numbers may stand for."""
+    from vantage.plans.insurance.number_repair import repair_numbers
+
+    src = _src(spark, root)
+    details = spark.read.parquet(f"{root.rstrip('/')}/policy_detail.parquet")
+    rows = src.claim_feed.select(F.col("cpz").alias("feed_number"))
+    rows = rows.unionAll(src.cancel_feed.select("kod_cislo_zmluvy")).unionAll(details.select("cpz"))
+    return repair_numbers(rows, cover.contract_numbers(src))
+
+
 # ---------------------------------------------------------------- streams and stored links
 
 
