@@ -26,7 +26,8 @@ def reach(spark: SparkSession, path: str) -> DataFrame:
     """
     months = read_stored(spark, path, "customers binary, month_id int")
     so_far = Window.orderBy("month_id").rowsBetween(Window.unboundedPreceding, 0)
-    ranges = months.withColumn("from_month", F.explode(F.collect_list("month_id").over(so_far)))
+    ranges = months.withColumn("starts", F.collect_list("month_id").over(so_far))
+    ranges = ranges.withColumn("from_month", F.explode("starts"))
     longer = Window.partitionBy("from_month").orderBy("month_id").rowsBetween(Window.unboundedPreceding, 0)
     return ranges.select(
         "from_month",
