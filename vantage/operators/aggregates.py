@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.columns import col
+from vantage.sources.sinks import materialize
 
 
 def sum_if(cond: Column, value: Column | str | int = 1) -> Column:
@@ -107,6 +108,20 @@ def top_k(df: DataFrame, order: Sequence[Column], n: int, rank: str = "rank") ->
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """``df`` with the place of each row under ``order``, from 1 on, as ``name``.
+
+    Tasks take consecutive ranges of the order and number their own rows; only
+    the ranges' row counts are summed up in one place.
+    """
+    rows = materialize(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("__range").agg(F.count("*").alias("__n"))
+    counts = counts.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(*order)) + F.col("__before")
+    return rows.join(counts, "__range").select(*df.columns, place.cast("bigint").alias(name))
+
+
 def envelope(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Earliest start and latest end per key."""
     return df.groupBy(*keys).agg(F.min(start).alias(start), F.max(end).alias(end))

@@ -516,6 +516,28 @@ def earned_premium_query(spark: SparkSession, root: str, dates: RunDates = DEFAU
     return cover.earned_premium(_src(spark, root), date(2012, 1, 1), dates.as_of)
 
 
+# ---------------------------------------------------------------- cancellations to come
+
+
+def cancellation_training_set_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Stored features of insured customers, and whether they cancelled a policy within three months.
+
+    The months end where the outcome is known by D.
+    """
+    from vantage.plans.insurance.cancellation_risk import with_outcomes
+
+    cancellations = _cancellations(_src(spark, root), dates).select("customerid", "canceled_dt")
+    return with_outcomes(_stored_features(spark, root), cancellations, dates.month_key(-11), dates.month_key(-3))
+
+
+def cancellation_risk_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """Each insured customer's chance to cancel in the quarter up to D, learnt from months whose outcome was known before it."""
+    from vantage.plans.insurance.cancellation_risk import cancellation_risk
+
+    rows = materialize(cancellation_training_set_query(spark, root, dates))
+    return cancellation_risk(rows, dates.month_key(-6), dates.month_key(-3))
+
+
 # ---------------------------------------------------------------- reach and lost numbers
 
 
