@@ -322,50 +322,45 @@ def _any(expr: Column) -> Column:
     return F.when(expr > 0, F.lit(1)).otherwise(F.lit(0))
 
 
+def _past_features(
+    window: str, total: Callable[[str], Column], largest: Callable[[str], Column], opened_expenses: str
+) -> list[Column]:
+    """The aggregates of stored months that the monthly job reads, named ``<window>_...``.
+
+    ``total`` and ``largest`` aggregate one stored feature over the window.
+    ``opened_expenses`` names the feature that counts as opened regular-expenses
+    policies.
+    """
+    life_opened = total("c_opened_risk_life_ins") + total("c_opened_invest_life_ins") + total(opened_expenses)
+    life_held = total("c_risk_life_ins") + total("c_invest_life_ins") + total("c_reg_expenses_ins")
+    features = {
+        "sum_payout_ins": total("sum_payout_ins_m"),
+        "c_claim_ins": total("c_claim_ins_m"),
+        "c_claim_denied_ins": total("c_claim_denied_ins_m"),
+        "i_work_travel_ins": largest("i_work_travel_ins"),
+        "i_owed_ins": largest("i_owed_ins_m"),
+        "i_reminder_ins": largest("i_reminder_ins_m"),
+        "i_opened_life_ins": _any(life_opened),
+        "i_opened_nonlife_ins": _any(total("c_opened_ins") - life_opened),
+        "i_life_ins": _any(life_held),
+        "i_nonlife_ins": _any(total("c_active_ins") - life_held),
+    }
+    return [column.alias(f"{window}_{name}") for name, column in features.items()]
+
+
 def _quarter_features(value: Callable[[str], Column]) -> list[Column]:
     """The ten quarterly aggregates over the stored features that ``value`` reads."""
-
-    def s(name: str) -> Column:
-        return F.sum(value(name))
-
-    life_opened = s("c_opened_risk_life_ins") + s("c_opened_invest_life_ins") + s("c_opened_reg_expenses_ins")
-    life_held = s("c_risk_life_ins") + s("c_invest_life_ins") + s("c_reg_expenses_ins")
-    return [
-        s("sum_payout_ins_m").alias("q_sum_payout_ins"),
-        s("c_claim_ins_m").alias("q_c_claim_ins"),
-        F.max(value("i_work_travel_ins")).alias("q_i_work_travel_ins"),
-        F.max(value("i_owed_ins_m")).alias("q_i_owed_ins"),
-        s("c_claim_denied_ins_m").alias("q_c_claim_denied_ins"),
-        F.max(value("i_reminder_ins_m")).alias("q_i_reminder_ins"),
-        _any(life_opened).alias("q_i_opened_life_ins"),
-        _any(s("c_opened_ins") - life_opened).alias("q_i_opened_nonlife_ins"),
-        _any(s("c_active_ins") - life_held).alias("q_i_nonlife_ins"),
-        _any(life_held).alias("q_i_life_ins"),
-    ]
+    return _past_features("q", lambda c: F.sum(value(c)), lambda c: F.max(value(c)), "c_opened_reg_expenses_ins")
 
 
-def _year_features() -> list[Column]:
+def year_features(total: Callable[[str], Column] = F.sum, largest: Callable[[str], Column] = F.max) -> list[Column]:
     """The eleven yearly aggregates.
 
     As the feature set defines them, the yearly "opened" flags count held
     (not opened) regular-expenses policies.
     """
-    s = F.sum
-    life_opened = s("c_opened_risk_life_ins") + s("c_opened_invest_life_ins") + s("c_reg_expenses_ins")
-    life_held = s("c_risk_life_ins") + s("c_invest_life_ins") + s("c_reg_expenses_ins")
-    return [
-        s("sum_payout_ins_m").alias("y_sum_payout_ins"),
-        s("c_claim_ins_m").alias("y_c_claim_ins"),
-        F.max("i_work_travel_ins").alias("y_i_work_travel_ins"),
-        s("c_claim_denied_ins_m").alias("y_c_claim_denied_ins"),
-        F.max("i_reminder_ins_m").alias("y_i_reminder_ins"),
-        F.max("i_owed_ins_m").alias("y_i_owed_ins"),
-        _any(life_opened).alias("y_i_opened_life_ins"),
-        _any(s("c_opened_ins") - life_opened).alias("y_i_opened_nonlife_ins"),
-        _any(s("c_active_ins") - life_held).alias("y_i_nonlife_ins"),
-        _any(life_held).alias("y_i_life_ins"),
-        s("sum_duration_travel_ins").alias("y_sum_duration_travel_ins"),
-    ]
+    days = total("sum_duration_travel_ins").alias("y_sum_duration_travel_ins")
+    return [*_past_features("y", total, largest, "c_reg_expenses_ins"), days]
 
 
 def history_quarter(history: DataFrame, dates: RunDates) -> DataFrame:
@@ -377,7 +372,7 @@ def history_quarter(history: DataFrame, dates: RunDates) -> DataFrame:
 def history_year(history: DataFrame, dates: RunDates) -> DataFrame:
     """Eleven sums and maxima per customer over the eleven months before the as-of month."""
     h = history_months(history, dates.month_key(-11), dates.month_key(-1))
-    return h.groupBy("customerid").agg(*_year_features())
+    return h.groupBy("customerid").agg(*year_features())
 
 
 def history_reads(history: DataFrame, dates: RunDates) -> DataFrame:
@@ -396,7 +391,7 @@ def history_reads(history: DataFrame, dates: RunDates) -> DataFrame:
         F.max(within(-1, -1)("c_active_ins")).alias("prev_c_active_ins"),
         F.max(within(-3, -3)("sum_payment_year_ins")).alias("prev_q_sum_payment_year_ins"),
         *_quarter_features(within(-2, -1)),
-        *_year_features(),
+        *year_features(),
     )
 
 

@@ -458,6 +458,16 @@ def history_year_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT
     return monthly.history_year(_stored_features(spark, root), dates)
 
 
+def running_year_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
+    """The yearly features of ``history_year_query``, from totals that were rolled forward month by month."""
+    from vantage.plans.insurance import monthly, running_year
+
+    path = scratch_path(spark, "yearly-totals")
+    months = [monthly.month_dates(dates, n) for n in range(1 - running_year.YEAR, 1)]
+    running_year.roll_forward(spark, _stored_features(spark, root), months, path)
+    return running_year.running_year(spark, path, dates)
+
+
 def feature_assembly_query(spark: SparkSession, root: str, dates: RunDates = DEFAULT) -> DataFrame:
     """The 141 ordered features at D, assembled over the three stored months before it."""
     from vantage.plans.insurance import monthly
