@@ -138,3 +138,16 @@ def test_drift_compares_calendar_months(spark):
         (202401, "c_x", 2, 0.5, 3.0, 6.0, 4 / 3, 1, 1),
         (202403, "c_x", 1, 1.0, 1.0, 1.0, None, None, None),
     ]
+
+
+def test_drift_of_a_month_with_many_values(spark):
+    rng = random.Random(9)
+    values = {month: [rng.choice([0, rng.randrange(10**6)]) for _ in range(n)] for month, n in ((202311, 3000), (202312, 101), (202401, 1))}
+    rows = [(month, i, v, 1) for month, all_ in values.items() for i, v in enumerate(all_)]
+    got = {(r.month_id, r.feature): r for r in drift(spark.createDataFrame(rows, "month_id int, customerid bigint, v int, w int")).collect()}
+    assert len(got) == 6
+    for month, all_ in values.items():
+        row = got[month, "v"]
+        want = min(v for v in all_ if 100 * sum(x <= v for x in all_) >= 99 * len(all_))
+        assert (row.p99, row.n_rows, row.share_nonzero) == (want, len(all_), sum(v != 0 for v in all_) / len(all_))
+        assert row.mean_value == pytest.approx(sum(all_) / len(all_)) and got[month, "w"].p99 == 1

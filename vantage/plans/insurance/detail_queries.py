@@ -85,44 +85,40 @@ def drift(history: DataFrame) -> DataFrame:
 
     A month is compared with the calendar month before it; without one the
     comparing columns are NULL.  Repeated rows count, repeated customers do not.
+    Equal values are counted first.  The 99th percentile then is the first value
+    whose running count is large enough, so no task holds a month's values.
     """
     names = [c for c in history.columns if c.lower() not in ("month_id", "customerid")]
-    measures = []
-    for i, c in enumerate(names):
-        value = F.col(c).cast("double")
-        measures += [
-            F.avg(F.when(value != 0, 1.0).otherwise(0.0)).alias(f"share_{i}"),
-            F.avg(value).alias(f"mean_{i}"),
-            F.expr(f"percentile_disc(0.99) WITHIN GROUP (ORDER BY CAST(`{c}` AS DOUBLE))").alias(f"p99_{i}"),
-        ]
-    months = history.groupBy("month_id").agg(F.count("*").alias("n_rows"), *measures)
     before = lambda month: F.when(month % 100 == 1, month - 89).otherwise(month - 1)
 
-    seen = history.select("month_id", "customerid").distinct()
     order = Window.partitionBy("customerid").orderBy("month_id")
-    near = seen.select(
-        "month_id",
-        F.coalesce(F.lag("month_id").over(order) == before(F.col("month_id")), F.lit(False)).alias("stayed"),
+    stayed = F.lag("month_id").over(order) == before(F.col("month_id"))
+    seen = history.select("month_id", "customerid").distinct().withColumn("stayed", flag(stayed))
+    customers = seen.groupBy("month_id").agg(F.count("*").alias("n"), F.sum("stayed").alias("n_stayed"))
+    months = history.groupBy("month_id").agg(F.count("*").alias("n_rows")).join(customers, "month_id")
+
+    cells = F.array(*(F.struct(F.lit(c.lower()).alias("feature"), F.col(c).cast("double").alias("value")) for c in names))
+    values = history.select("month_id", F.inline(cells)).groupBy("month_id", "feature", "value").agg(F.count("*").alias("n"))
+    upwards = Window.partitionBy("month_id", "feature").orderBy("value")
+    values = values.withColumn("so_far", F.sum("n").over(upwards)).join(months.select("month_id", "n_rows"), "month_id")
+    features = values.groupBy("month_id", "feature").agg(
+        F.sum(F.when(F.col("value") != 0, F.col("n")).otherwise(0)).alias("n_nonzero"),
+        F.sum(F.col("value") * F.col("n")).alias("total"),
+        F.min(F.when(F.col("so_far") * 100 >= F.col("n_rows") * 99, F.col("value"))).alias("p99"),
     )
-    counts = near.groupBy("month_id").agg(F.count("*").alias("n"), F.sum(flag(F.col("stayed"))).alias("n_stayed"))
-    months = months.join(counts, "month_id").withColumn("prev_id", before(F.col("month_id")))
-    old = months.select(
-        F.col("month_id").alias("prev_id"), F.col("n").alias("n_old"), *(F.col(f"mean_{i}").alias(f"old_{i}") for i in range(len(names)))
+    rows = features.join(months, "month_id").withColumn("mean_value", F.col("total") / F.col("n_rows"))
+    earlier = rows.select(
+        F.col("month_id").alias("prev_id"), "feature", F.col("mean_value").alias("prev_mean"), F.col("n").alias("n_old")
     )
-    both = months.join(old, "prev_id", "left")
-    features = F.array(
-        *(
-            F.struct(
-                F.lit(c.lower()).alias("feature"),
-                "n_rows",
-                F.col(f"share_{i}").alias("share_nonzero"),
-                F.col(f"mean_{i}").alias("mean_value"),
-                F.col(f"p99_{i}").alias("p99"),
-                F.col(f"old_{i}").alias("prev_mean"),
-                F.when(F.col("n_old").isNotNull(), F.col("n") - F.col("n_stayed")).alias("n_joined"),
-                (F.col("n_old") - F.col("n_stayed")).alias("n_left"),
-            )
-            for i, c in enumerate(names)
-        )
+    both = rows.withColumn("prev_id", before(F.col("month_id"))).join(earlier, ["prev_id", "feature"], "left")
+    return both.select(
+        "month_id",
+        "feature",
+        "n_rows",
+        (F.col("n_nonzero") / F.col("n_rows")).alias("share_nonzero"),
+        "mean_value",
+        "p99",
+        "prev_mean",
+        F.when(F.col("n_old").isNotNull(), rows["n"] - F.col("n_stayed")).alias("n_joined"),
+        (F.col("n_old") - F.col("n_stayed")).alias("n_left"),
     )
-    return both.select("month_id", F.inline(features))

@@ -23,6 +23,7 @@ from vantage.plans.insurance import codes as K
 from vantage.plans.insurance import details as Dt
 from vantage.plans.insurance.feeds import claim_indicators, recent_claims
 from vantage.plans.insurance.holdings import before_as_of, travel_duration
+from vantage.plans.insurance.staging import stored_once
 
 MONEY = "decimal(18,2)"
 
@@ -192,7 +193,8 @@ def policy_facts(
     rows = _join_side(rows, homes, HOME_FLAGS)
     rows = _join_side(rows, areas, tuple(K.AREA_LABELS.values()))
     rows = _join_side(rows, reminders, ("reminder", "sum_owed"))
-    rows = _join_side(rows, claim_side(claim_feed, dates), CLAIM_FLAGS, hot=True)
+    # The claim join reads its left side twice.
+    rows = _join_side(stored_once(rows), claim_side(claim_feed, dates), CLAIM_FLAGS, hot=True)
 
     def nvl(c: str) -> Column:
         return F.coalesce(F.col(c), _zero(c))

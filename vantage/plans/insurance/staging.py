@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from vantage.config import RunDates
 from vantage.functions.columns import flag, normalize_key, strict_least
+from vantage.functions.protect import protect_column, run_key, unprotect_column
 from vantage.operators.temporal import as_of, drop_where
 from vantage.plans.insurance import codes as K
 from vantage.sources.catalog import Sources
+from vantage.sources.sinks import materialize
 
 
 def party_customer_map(party: DataFrame, party_rltd: DataFrame, dates: RunDates) -> DataFrame:
@@ -192,3 +194,10 @@ def staged_contracts(src: Sources, dates: RunDates, keep_stored_acct: bool = Fal
         "typ",
         *extra,
     )
+
+
+def stored_once(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once for several readers; only their tokens of the policy numbers are stored."""
+    key = run_key()
+    stored = materialize(protect_column(rows, "cont_acct", key))
+    return unprotect_column(stored, "cont_acct", key).select(*rows.columns)
