@@ -73,7 +73,7 @@ def eligible_contracts(cont: DataFrame) -> DataFrame:
 
 
 def _measures(cont_val: DataFrame, dates: RunDates) -> DataFrame:
-    """Largest valid amount or date per contract and measure, one row per contract.
+    """Largest valid amount or date per contract and measure, and all cancellation dates, one row per contract.
 
     Aggregated before any join: the partial aggregate runs map-side, so a
     contract re-rated millions of times costs one row per task after the scan.
@@ -96,13 +96,13 @@ def _measures(cont_val: DataFrame, dates: RunDates) -> DataFrame:
         amount(K.CAPITAL).alias("capital_value"),
         when_dt(K.ENTRY_DATE).alias("entry_dt"),
         when_dt(K.FIRST_PAYMENT_DATE).alias("first_payment_dt"),
-        when_dt(K.CANCELLATION_DATE).alias("cancel_measure_dt"),
+        F.collect_set(F.when(F.col("meas_cd") == K.CANCELLATION_DATE, F.col("cont_val_dt"))).alias("cancel_dts"),
     )
 
 
 def contract_measures(cont: DataFrame, cont_val: DataFrame, dates: RunDates) -> DataFrame:
     """Per eligible insurer contract: instalment, premium, capital, entry and first payment dates at D."""
-    m = _measures(cont_val, dates).drop("cancel_measure_dt")
+    m = _measures(cont_val, dates).drop("cancel_dts")
     return eligible_contracts(cont).select("cont_id").join(m, "cont_id", "left")
 
 
@@ -174,7 +174,8 @@ def staged_contracts(src: Sources, dates: RunDates, keep_stored_acct: bool = Fal
         (F.col("status") == K.CANCELLED_STATUS)
         & ((F.col("cont_stat_start_dt") < F.lit(dates.horizon)) | (F.col("end_dt") < F.lit(dates.horizon))),
     )
-    cancel = F.col("cancel_measure_dt")
+    # Of several cancellation dates, the latest one before D and before maturity counts.
+    passed = F.filter("cancel_dts", lambda c: c < strict_least(F.lit(d), F.col("end_dt")))
     extra = [F.coalesce("child_acct", "own_acct").alias("stored_acct")] if keep_stored_acct else []
     return staged.select(
         "customerid",
@@ -183,7 +184,7 @@ def staged_contracts(src: Sources, dates: RunDates, keep_stored_acct: bool = Fal
         "prod_src_val",
         open_flag(F.col("status")).alias("active"),
         "status",
-        F.when(cancel < strict_least(F.lit(d), F.col("end_dt")), cancel).alias("canceled_dt"),
+        F.array_max(passed).alias("canceled_dt"),
         "sign_dt",
         "start_dt",
         "end_dt",
