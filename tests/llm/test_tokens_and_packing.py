@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from made_texts import odd_texts
-from vantage.llm import packing, token_files
+from made_texts import odd_texts, prose
+from vantage.llm import packing, token_files, tokens
 from vantage.llm.tokens import ChunkEncoder
 
 
@@ -28,6 +28,16 @@ def test_chunks_encode_as_whole_texts(name):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_full_cache_loses_no_words(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 40)
+    whole, encoder = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), ChunkEncoder(tokenizer("byte_bpe_50k.json"))
+    for seed in range(12):
+        texts = [prose(seed % 5, 30) + ", and. " + prose(100 + i, 60) for i in range(4)]
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder._ids) <= 40
+
+
 def test_token_files_hold_every_text_in_order(spark, odd, scratch_dir):
     path, name = f"{scratch_dir}/tokens", tokenizer("byte_bpe_50k.json")
     token_files.write_token_files(odd.repartition(3), path, name, 2)

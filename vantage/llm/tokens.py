@@ -40,25 +40,30 @@ class ChunkEncoder:
         found = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Add words, each standing for itself after a space, or after the line end it begins with."""
-        if len(self._ids) + len(words) > CACHED_WORDS:
-            for rare in list(islice(self._ids, len(self._ids) // 2, None)):
-                del self._ids[rare]
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of new words, each standing for itself after a space, or after the line end it begins with.
+
+        They are kept for later texts; when the cache is full, its newer half goes.
+        """
         known, split, new = self._ids, {}, {}
         for word in words:
             if parts := PUNCTUATED.fullmatch(word):
                 split[word] = (parts[1], "\0" + parts[2])
                 new.update(dict.fromkeys(p for p in split[word] if p not in known))
-            elif word not in known:
+            else:
                 new[word] = None
-        new = list(new)
+        fresh, new = {}, list(new)
         for i in range(0, len(new), BATCH_WORDS):
             part = new[i : i + BATCH_WORDS]
             chunks = [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in part]
-            known.update(zip(part, self._encode(chunks)))
-        for word, (head, tail) in split.items():
-            known[word] = known[head] + known[tail]
+            fresh.update(zip(part, self._encode(chunks)))
+        for word, parts in split.items():
+            fresh[word] = b"".join(fresh[p] if p in fresh else known[p] for p in parts)
+        if len(known) + len(fresh) > CACHED_WORDS:
+            for rare in list(islice(known, len(known) // 2, None)):
+                del known[rare]
+        known.update(islice(fresh.items(), max(CACHED_WORDS - len(known), 0)))
+        return fresh
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
@@ -75,18 +80,13 @@ class ChunkEncoder:
             heads[i] = head
             ids = list(map(get, words))
             if None in ids:
-                late[i] = words
+                late[i] = words, ids
                 missing.update(w for w, known in zip(words, ids) if known is None)
             else:
                 out[i] = b"".join(ids)
-        if missing:
-            self._learn(list(missing))
-        for i, words in late.items():
-            ids = list(map(get, words))
-            if None in ids:  # words that the full cache has just dropped
-                self._learn([w for w in dict.fromkeys(words) if w not in self._ids])
-                ids = list(map(get, words))
-            out[i] = b"".join(ids)
+        fresh = self._learn(list(missing)) if missing else {}
+        for i, (words, ids) in late.items():
+            out[i] = b"".join(fresh[w] if known is None else known for w, known in zip(words, ids))
         for i, head in zip(heads, self._encode(list(heads.values()))):
             out[i] = head + out[i]
         return out
