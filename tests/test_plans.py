@@ -66,12 +66,13 @@ def test_one_history_scan_gives_what_the_single_reads_give(spark, tmp_path):
     assert _plan(together).count("FileScan") == 1
     found = {r.customerid: r.asDict() for r in together.collect()}
     assert set(found) == {1, 2, 3}
+    renamed = {"c_active_ins": "prev_c_active_ins", "sum_payment_year_ins": "prev_q_sum_payment_year_ins"}
     for read in (monthly.prev_month, monthly.prev_quarter, monthly.history_quarter, monthly.history_year):
         single = {r.customerid: r.asDict() for r in read(history, D).collect()}
         assert single
         for customer, row in found.items():
             for name in read(history, D).columns[1:]:
-                assert (row[name] or 0) == (single.get(customer, {}).get(name) or 0), (customer, name)
+                assert (row[renamed.get(name, name)] or 0) == (single.get(customer, {}).get(name) or 0), (customer, name)
 
 
 def test_one_row_per_spine_customer_and_capped_recency(spark, sf0001, flagship):
