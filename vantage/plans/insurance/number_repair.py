@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vantage.sources.sinks import materialize
+
 
 def _shorter(text: str) -> Column:
     """``(place, rest)`` for each way to leave one character out of ``text``."""
@@ -37,7 +39,7 @@ def repair_numbers(feed_rows: DataFrame, contract_numbers: DataFrame) -> DataFra
     """
     known = contract_numbers.select(F.col("cpz").alias("cont_acct")).where("cont_acct IS NOT NULL").distinct()
     counted = feed_rows.where("feed_number IS NOT NULL").groupBy("feed_number").agg(F.count("*").alias("n_rows"))
-    lost = counted.join(known, F.col("feed_number") == F.col("cont_acct"), "left_anti")
+    lost = materialize(counted.join(known, F.col("feed_number") == F.col("cont_acct"), "left_anti"))
 
     digits = lambda c: F.regexp_replace(c, "^0+", "")
     zeros = lost.join(known, digits("feed_number") == digits("cont_acct")).select("feed_number", "cont_acct")
@@ -47,6 +49,6 @@ def repair_numbers(feed_rows: DataFrame, contract_numbers: DataFrame) -> DataFra
     near = near.select("feed_number", "cont_acct").distinct()
 
     found = zeros.withColumn("difference", F.lit("zeros")).unionByName(near.withColumn("difference", F.lit("character")))
-    counts = found.groupBy("feed_number").agg(F.count("*").alias("n"))
-    rows = lost.join(found, "feed_number", "left").join(counts, "feed_number", "left")
-    return rows.select("feed_number", "cont_acct", "difference", F.coalesce("n", F.lit(0)).alias("n_candidates"), "n_rows")
+    candidates = F.count("cont_acct").over(Window.partitionBy("feed_number")).alias("n_candidates")
+    rows = lost.join(found, "feed_number", "left")
+    return rows.select("feed_number", "cont_acct", "difference", candidates, "n_rows")
