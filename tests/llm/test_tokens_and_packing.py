@@ -72,3 +72,42 @@ def test_the_program_needs_few_sequences():
             placed[s] += n * g.copies
     assert (placed == counts).all()
     assert sum(g.copies for g in groups) <= 1.001 * (counts @ np.arange(1025)) / 1024 + 1
+
+
+def sequences(lengths: np.ndarray, capacity: int) -> int:
+    return sum(g.copies for g in packing.solve(np.bincount(lengths, minlength=capacity + 1)))
+
+
+def test_short_pieces_are_kept_for_long_ones():
+    draw = np.random.default_rng(4)
+    assert sequences(np.repeat([2500, 1365], 3000), 4096) <= 3030
+    assert sequences(np.r_[draw.integers(2100, 2700, 5000), draw.integers(1300, 1370, 5000)], 4096) <= 5050
+
+
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """By trying every place of every piece."""
+    best = len(lengths)
+
+    def place(rest: list[int], spaces: list[int]) -> None:
+        nonlocal best
+        if len(spaces) >= best:
+            return
+        if not rest:
+            best = len(spaces)
+            return
+        for i, space in enumerate(spaces):
+            if space >= rest[0]:
+                place(rest[1:], [*spaces[:i], space - rest[0], *spaces[i + 1 :]])
+        place(rest[1:], [*spaces, capacity - rest[0]])
+
+    place(sorted(lengths, reverse=True), [])
+    return best
+
+
+def test_few_pieces_need_hardly_more_sequences_than_the_best_packing():
+    draw, ours, best = np.random.default_rng(5), [], []
+    for _ in range(20):
+        lengths = draw.integers(3, 16, 8)
+        ours.append(sequences(lengths, 30))
+        best.append(fewest_sequences(lengths.tolist(), 30))
+    assert all(b <= n <= b + 1 for n, b in zip(ours, best)) and sum(ours) <= sum(best) + 2

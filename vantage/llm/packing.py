@@ -2,8 +2,9 @@
 
 A configuration says how many pieces of each length share one sequence.  The
 program over the length histogram asks for the fewest sequences that hold all
-pieces.  Multiplicative weights price the lengths, dynamic programming finds
-the best-paid configuration, and rounding gives what is left to best fit.
+pieces.  Multiplicative weights price the lengths and dynamic programming finds
+the best-paid configurations, whose average solves the program.  Rounding makes
+whole sequences of it, and best fit places what is left.
 Only the histogram, whose size the capacity bounds, reaches the driver.
 """
 
@@ -23,6 +24,21 @@ from vantage.llm.tokens import encoder
 ROWS_AT_ONCE = 1000
 #: Pieces of one length are numbered in this many independent groups.
 SALTS = 64
+#: Rounds of price changes before configurations are used, and before each of the passes that use them.
+SETTLING_ROUNDS = 60
+ROUNDS = 10
+PASSES = 8
+#: Configurations drawn in a round, and how fast prices fall with what these cover.
+DRAWS = 64
+RATE = 0.5
+#: A price falls in one round as if its lengths were covered at most this often.
+MOST_COVERED = 4
+#: A shorter piece takes the place of one that has run out if it has this share of its length.
+LEAST_FILL = 0.97
+#: Share of the best configuration's worth that a drawn one may lack.
+SLACK = 0.001
+#: Lengths are priced in up to this many groups of about equally many pieces.
+PRICE_GROUPS = 64
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -61,51 +77,101 @@ class Group:
     items: dict[int, int]
 
 
-def best_configuration(prices: np.ndarray) -> dict[int, int]:
-    """The best-paid multiset of lengths within the capacity: unbounded knapsack by dynamic programming.
+def knapsack_worth(prices: np.ndarray) -> np.ndarray:
+    """The most that lengths paid ``prices[s]`` each are worth within every capacity, by dynamic programming."""
+    shortest, longest = np.flatnonzero(prices)[[0, -1]]
+    paid, worth = prices[: longest + 1], np.zeros(len(prices))
+    for c in range(shortest, len(prices)):
+        top = min(c, longest)
+        worth[c] = (worth[c - top : c - shortest + 1][::-1] + paid[shortest : top + 1]).max()
+    return worth
 
-    ``prices[s]`` is paid for each piece of length ``s``; 0 or less excludes it.
+
+def draw_configurations(prices: np.ndarray, counts: np.ndarray, number: int, random: np.random.Generator) -> np.ndarray:
+    """Rows of lengths, 0 beyond the last, that are each worth at most ``SLACK`` less than the best configuration.
+
+    Among the lengths that keep a row that good, one is drawn by its number of pieces.
+    """
+    worth = knapsack_worth(prices)
+    sizes = np.flatnonzero(prices)
+    loss = SLACK * worth[-1] / (len(prices) - 1) * sizes
+    space, columns = np.full(number, len(prices) - 1), []
+    while (space >= sizes[0]).any():
+        fitting = sizes[: np.searchsorted(sizes, space.max(), side="right")]
+        n = len(fitting)
+        rest = space[:, None] - fitting
+        good = prices[fitting] + worth[rest] + loss[:n] >= worth[space][:, None] - 1e-9
+        pieces = np.where(good & (rest >= 0), counts[fitting], 0).cumsum(axis=1)
+        drawn = (random.permutation(number) + random.random(number)) / number * pieces[:, -1]
+        length = np.where(pieces[:, -1] > 0, fitting[np.minimum((pieces <= drawn[:, None]).sum(axis=1), n - 1)], 0)
+        columns.append(length)
+        space = np.where(length > 0, space - length, 0)
+    return np.stack(columns, axis=1)
+
+
+class Prices:
+    """Prices of the lengths, lowered in every round by what its configurations cover.
+
+    A length's first price is its share of a sequence, the optimal dual when all
+    sequences can be filled.  Neighbouring lengths with few pieces change together.
     """
-    capacity = len(prices) - 1
-    sizes = np.flatnonzero(prices > 0)
-    paid, worth, last = prices[sizes], np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    fits = np.searchsorted(sizes, np.arange(capacity + 1), side="right")
-    for c in range(1, capacity + 1):
-        if n := fits[c]:
-            total = worth[c - sizes[:n]] + paid[:n]
-            best = int(total.argmax())
-            worth[c], last[c] = total[best], sizes[best]
-    items: dict[int, int] = {}
-    c = capacity
-    while c and last[c]:
-        items[int(last[c])] = items.get(int(last[c]), 0) + 1
-        c -= int(last[c])
-    return items
-
-
-def solve(counts: np.ndarray, rounds: int = 150, rate: float = 2.0) -> list[Group]:
+
+    def __init__(self, capacity: int):
+        self._factors, self._rounds = np.ones(capacity + 1), 0
+        self._random = np.random.default_rng(0)
+
+    def cover(self, counts: np.ndarray, rounds: int) -> np.ndarray:
+        """Configurations that, used equally often, cover ``counts[s]`` pieces of each length nearly evenly."""
+        sizes, there = np.arange(len(counts)), counts > 0
+        group = (np.cumsum(counts) - counts) * PRICE_GROUPS // counts.sum()
+        group = np.unique(np.where(there, group, group[there][0]), return_inverse=True)[1]
+        share, drawn = np.bincount(group, counts) / counts.sum(), []
+        for _ in range(rounds):
+            prices = np.where(there, sizes * self._factors, 0.0)
+            drawn.append(draw_configurations(prices, counts, DRAWS, self._random))
+            found = np.bincount(group[drawn[-1][drawn[-1] > 0]], minlength=len(share))
+            self._rounds += 1
+            covered = np.minimum(found / found.sum() / share, MOST_COVERED)
+            self._factors *= np.exp(-RATE / np.sqrt(self._rounds) * covered)[group]
+            self._factors /= self._factors[there].max()
+        width = max(d.shape[1] for d in drawn)
+        return np.concatenate([np.pad(d, ((0, 0), (0, width - d.shape[1]))) for d in drawn])
+
+
+def solve(counts: np.ndarray) -> list[Group]:
     """Sequences for ``counts[s]`` pieces of each length ``s`` up to the capacity ``len(counts) - 1``.
 
-    A length's first price is its share of a sequence, the optimal dual when
-    sequences can be filled.  Each round pays more for lengths of which a larger
-    share is still to be placed, and takes its configuration as often as an even
-    step and the remaining pieces allow.  Best fit places the rest, longest first.
+    The first rounds over the whole histogram only settle the prices.  The
+    configurations of later rounds are rounded to whole sequences as far as the
+    pieces reach, and those left over are priced again.  Where a length has run
+    out, the next shorter one takes its place in the end.  Best fit places the
+    last pieces, longest first.
     """
     capacity = len(counts) - 1
-    sizes, left = np.arange(capacity + 1), counts.astype(np.int64).copy()
-    groups: list[Group] = []
-    for done in range(rounds):
-        step = max(1, int(left @ sizes) // capacity // (rounds - done))
-        share = left / np.maximum(counts, 1)
-        prices = np.where(left >= step, sizes * np.exp(rate * (share - share.max()) / capacity), 0.0)
-        items = best_configuration(prices)
-        copies = min((int(left[s]) // n for s, n in items.items()), default=0)
-        if not copies:
-            break
-        copies = min(copies, step)
-        for s, n in items.items():
-            left[s] -= copies * n
-        groups.append(Group(copies, capacity - sum(s * n for s, n in items.items()), items))
+    sizes, left, groups = np.arange(capacity + 1), counts.astype(np.int64).copy(), []
+    prices = Prices(capacity)
+    if left @ sizes > capacity:
+        prices.cover(left, SETTLING_ROUNDS)
+    for done in range(PASSES):
+        if left @ sizes <= capacity:
+            break  # one sequence holds the rest
+        drawn = prices.cover(left, ROUNDS)
+        wanted = int(left @ sizes) / drawn.sum()  # times that each configuration is used
+        uses = np.diff(np.floor(np.arange(len(drawn) + 1) * wanted).astype(np.int64))
+        for row, copies in zip(drawn[uses > 0], uses[uses > 0].tolist()):
+            if done == PASSES - 1:
+                there = np.flatnonzero(left)
+                row = row[row > 0]
+                at = np.searchsorted(there, row, side="right") - 1
+                if (at < 0).any() or (there[at] < LEAST_FILL * row).any():
+                    continue
+                row = there[at]
+            lengths, numbers = np.unique(row[row > 0], return_counts=True)
+            copies = min(copies, int((left[lengths] // numbers).min()))
+            if copies:
+                left[lengths] -= copies * numbers
+                items = dict(zip(lengths.tolist(), numbers.tolist()))
+                groups.append(Group(copies, capacity - int(lengths @ numbers), items))
     return groups + best_fit(left, capacity, [g for g in groups if g.space])
 
 
