@@ -132,6 +132,24 @@ def test_text_around_the_densest_element_is_kept():
     assert html_text.main_text(page) == f"Title {LONG} {LONG} The end."
 
 
+def test_pages_without_article_give_the_article_alone():
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+    whole = f"Title {LONG} {LONG}"
+    assert html_text.main_text(f"<form action=x><input><label>Find</label><div>{text}</div></form>") == whole
+    assert html_text.main_text(f"<form action=x><div>{text}</div></form><form>Your mail <input></form>") == whole
+    assert html_text.main_text("<form>Your mail <input></form>") == ""
+    menu = "<div><a href=a>Start</a> <a href=b>News</a> <a href=c>About us</a></div>"
+    for links in ("", menu):
+        page = f"<div>The Daily Site</div>{links}<div>{text}</div><div>&copy; 2020 The Daily Site, all rights reserved</div>"
+        assert html_text.main_text(page) == whole
+    assert html_text.main_text(f'<div>{text}</div><div class="replies"><p>{LONG}</p></div>') == whole
+
+
+def test_headline_in_the_header_of_an_article():
+    page = f"<header><h1>Site</h1></header><article><header><div><h1>The <b>title</b></h1></div><p>By me</p></header><p>{LONG}</p></article>"
+    assert html_text.main_text(page) == f"The title {LONG}"
+
+
 def test_random_markup_never_fails():
     draw = random.Random(4)
     parts = ["<p>", "</p>", "<div>", "</div>", "<b>", "</a>", "<a>", "<table><tr><td>", "</body>", "<br/>", "<nav>", "x ", "&#0;", "<!--", "-->", "<", "</"]

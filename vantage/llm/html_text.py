@@ -2,8 +2,9 @@
 
 Every element gets its characters per tag, adjusted for the share of link text.
 The element whose children have the largest sum of densities holds the main
-text.  What else the page has belongs to it, too, except for lists of links that
-are less dense than every element on its path to the body.
+text.  Text beside it belongs to it, too, except for containers that are less
+dense than every element on its path to the body: lists of links, and small ones
+without a heading, such as the name of the site.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ INLINE = frozenset(
 )
 #: Elements that never hold main text.
 BOILERPLATE = frozenset(
-    "head title script style noscript template nav header footer aside form button select textarea iframe object svg canvas "
+    "head title script style noscript template nav header footer aside label button select textarea iframe object svg canvas "
     "menu dialog".split()
 )
 #: The same by role, or by a word of the class or id unless the element encloses the main text.
@@ -31,11 +32,14 @@ BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary searc
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer "
     "header masthead cookie cookies consent notice banner popup modal newsletter subscribe share social related comment "
-    "comments disqus".split()
+    "comments reply replies respond disqus".split()
 )
 #: A class or id of these words only is never that of an element around the main text without ``article`` or ``main``.
-OTHER_VOICES = frozenset("cookie cookies consent notice comment comments disqus".split())
+OTHER_VOICES = frozenset("cookie cookies consent notice comment comments reply replies respond disqus".split())
 WORDS = re.compile(r"[a-z]+")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A line such as "(c) 2020" outside the main text.
+COPYRIGHT = re.compile(r"\s*(©|\(c\)|copyright\b)", re.IGNORECASE)
 #: An open paragraph ends where one of these begins.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu "
@@ -59,11 +63,13 @@ HEAD_CONTENT = frozenset("base link meta title style script noscript template".s
 class Element:
     """A node of the page with the sums that its density needs."""
 
-    __slots__ = ("tag", "parent", "skipped", "names", "size", "parts", "characters", "tags", "link_characters", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "skipped", "names", "size", "headed", "prose", "parts", "characters", "tags", "link_characters", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool = False, names: str = ""):
         self.tag, self.parent, self.skipped, self.names = tag, parent, skipped, names
         self.size = 0
+        self.headed = tag in HEADINGS
+        self.prose = self.headed or tag == "p"
         self.parts: list[str | Element] = []
         self.characters = self.tags = self.link_characters = self.link_tags = 0
         self.density = self.total = 0.0
@@ -72,7 +78,7 @@ class Element:
 class PageParser(HTMLParser):
     """Builds the tree of a page's elements and marks those that are boilerplate by tag or role, with all below them.
 
-    ``names`` keeps the class and id of an element where they have a boilerplate word.
+    ``names`` keeps the class and id of an element where they have a boilerplate word, and marks every form.
     """
 
     def __init__(self) -> None:
@@ -97,7 +103,8 @@ class PageParser(HTMLParser):
         if tag in ENDS_SIBLING:
             self._leave(ENDS_SIBLING[tag], CONTAINERS)
         skipped = self.here.skipped or self.skips(tag, attrs)
-        node = Element(tag, self.here, skipped, "" if skipped else self.suspect_names(attrs))
+        names = "" if skipped else self.suspect_names(attrs)
+        node = Element(tag, self.here, skipped, names or "form" * (tag == "form"))
         self.here.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -140,13 +147,17 @@ def without_boilerplate(order: list[Element]) -> list[Element]:
     """The elements that are not skipped, after a decision on those with a boilerplate word in their class or id.
 
     The largest ``article`` or ``main`` is never skipped with an element around
-    it, nor is an element that has most of its text, or of the page's where there is none.
+    it, nor is an element that has most of its text, or of the page's where there
+    is none.  Some servers put the whole page into a form; one without paragraphs
+    and headings is only a form.
     """
     order = [n for n in order if not n.skipped]
     for node in reversed(order):
         node.size += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
         if node.parent is not None:
             node.parent.size += node.size
+            node.parent.headed |= node.headed
+            node.parent.prose |= node.prose
     marked = [n for n in order if n.size and n.tag in ("article", "main") and not n.names]
     marked = marked or [n for n in order if n.size and n.tag in ("article", "main")]
     core = max(marked, key=lambda n: n.size, default=order[0])
@@ -162,6 +173,7 @@ def without_boilerplate(order: list[Element]) -> list[Element]:
             node.skipped = True
         elif node.names and node.tag not in ("article", "main") and id(node) not in around:
             other = any(OTHER_VOICES.issuperset(WORDS.findall(name)) for name in node.names.split())
+            other |= node.tag == "form" and not node.prose
             node.skipped = other or id(node) not in inside or 2 * node.size <= core.size
     return [n for n in order if not n.skipped]
 
@@ -191,7 +203,7 @@ def measure(order: list[Element]) -> None:
 
 
 def main_element(order: list[Element]) -> Element:
-    """The element that holds the main text; lists of links beside that text are marked as skipped."""
+    """The element that holds the main text; what does not belong to that text is marked as skipped."""
     measure(order)
     best = max(order, key=lambda n: n.total)
     path = [best]
@@ -206,12 +218,32 @@ def main_element(order: list[Element]) -> Element:
         if id(node.parent) in above and id(node) not in inside and node.tag in CONTAINERS:
             between = node.characters - node.link_characters
             links = node.link_tags > 1 and between <= 3 * node.link_tags  # only separators besides
-            node.skipped = links and node.density < threshold
+            small = not node.headed and 10 * between < best.characters
+            owner = not node.headed and 2 * node.characters < best.characters and COPYRIGHT.match(text_of(node))
+            node.skipped = (links or small) and node.density < threshold or bool(owner)
     return order[0]
 
 
+def headline(header: Element) -> str:
+    """The text of the headings below an element."""
+    out: list[str] = []
+    stack: list[tuple[str | Element, bool]] = [(header, False)]
+    while stack:
+        part, inside = stack.pop()
+        if isinstance(part, Element):
+            inside |= part.tag in HEADINGS
+            out.append("" if part.tag in INLINE else " ")
+            stack.extend((p, inside) for p in reversed(part.parts))
+        elif inside:
+            out.append(part)
+    return "".join(out)
+
+
 def text_of(node: Element) -> str:
-    """The text below an element, with a space wherever a block begins or ends."""
+    """The text below an element, with a space wherever a block begins or ends.
+
+    Of the header of an ``article`` or ``main`` only the headings are taken.
+    """
     out: list[str] = []
     stack: list[str | Element] = [node]
     while stack:
@@ -219,7 +251,8 @@ def text_of(node: Element) -> str:
         if isinstance(part, str):
             out.append(part)
         elif part.skipped:
-            continue
+            if part.tag == "header" and part.parent.tag in ("article", "main"):
+                out.append(f" {headline(part)} ")
         elif part.tag in INLINE:
             stack.extend(reversed(part.parts))
         else:
