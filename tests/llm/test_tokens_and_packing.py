@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -28,6 +29,24 @@ def test_chunks_encode_as_whole_texts(name):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_chunks_keep_wide_white_space_and_line_ends_together(name):
+    draw, whole, encoder = random.Random(6), Tokenizer.from_file(tokenizer(name)), ChunkEncoder(tokenizer(name))
+    parts = ["a", "é", "İ", "»", "अ", " ", " ", "\n", "\r", "\x0b", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000", ".", "'s"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 8))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_reach_the_model_without_being_split_again(name):
+    whole, encoder = Tokenizer.from_file(tokenizer(name)), ChunkEncoder(tokenizer(name))
+    encoder._tokenizer = SimpleNamespace(model=whole.model)  # offers no way to encode whole texts
+    texts = [prose(seed, 50).title() for seed in range(20)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_a_full_cache_loses_no_words(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 40)
     whole, encoder = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), ChunkEncoder(tokenizer("byte_bpe_50k.json"))

@@ -2,8 +2,8 @@
 
 Both byte-level and word-level vocabularies split a text before white space
 first, and no token crosses such a split.  A text's ids are therefore the ids
-of its chunks (white space and the characters after it) put together, and a
-corpus repeats most of its chunks.
+of its chunks (a space and the word after it, a line end, closing marks) put
+together, and a corpus repeats most of its chunks.
 """
 
 from __future__ import annotations
@@ -14,20 +14,45 @@ from array import array
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-CHUNK = re.compile(r"\s*\S+|\s+")
-#: A word whose closing marks are tokens of their own.
-PUNCTUATED = re.compile(r"(\n?[^\W\d_]+)([.,;:!?]+)")
-#: White space to Python but not to the tokenizers' split patterns; texts with one are encoded whole.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-#: White space other than the single spaces and line ends that ordinary prose has.
-OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"] + ["  ", " \n", "\n ", "\n\n"]
-#: Words kept per process.  When the cache is full the newer half goes, as common words come early.
+
+def _bytes_among(characters: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters))
+
+
+MARKS = b".,;:!?"
+BREAKS = _bytes_among(b" \t\n\r" + MARKS)
+LETTERS = _bytes_among(bytes(c for c in range(128) if chr(c).isalpha()))
+#: Letters below this character never join with their neighbours when a text is normalised.
+SIMPLE = 0x530
+#: Chunks kept per process.  When the cache is full the newer half goes, as common words come early.
 CACHED_WORDS = 500_000
 BATCH_WORDS = 20_000
 
 
+def chunk_starts(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the chunks of texts begin that lie end to end in the UTF-8 bytes ``text``, each from one of ``starts`` on.
+
+    A chunk begins at white space after another character, at closing marks
+    after a letter, and behind a single line end.
+    """
+    at = np.flatnonzero(BREAKS[text])
+    before, second, third = text[at - 1], text[at - 2], text[at - 3]
+    # White space beyond ASCII begins with these bytes.  It belongs to the white space after it.
+    wide = (third >= 0xE1) & (third <= 0xE3) & ((second == 0x80) | (second == 0x81) | (second == 0x9A))
+    blank = (before <= 0x20) | (before >= 0x80) & ((second == 0xC2) | wide)
+    at = at[np.where(text[at] > 0x20, LETTERS[before], ~blank)]
+    behind = at[text[at] == 0x0A] + 1
+    behind = behind[behind < len(text)]
+    behind = behind[(text[behind] > 0x20) & (text[behind] < 0x80)]
+    begins = np.zeros(len(text), bool)
+    begins[at] = begins[behind] = begins[starts[starts < len(text)]] = True
+    return np.flatnonzero(begins)
+
+
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens around them."""
 
@@ -35,30 +60,31 @@ class ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._ids: dict[str, bytes] = {}
+        letters = {c: self._spelt(chr(c)) for c in range(SIMPLE) if chr(c).isalpha()}
+        letters = {c: parts[0] for c, parts in letters.items() if len(parts) == 1}
+        #: How the vocabulary spells the characters of a plain word.
+        self._spelling = letters | {ord(" "): "".join(self._spelt(" "))}
+        self._plain = re.compile(f" ?[{''.join(map(chr, letters))}]+")
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+    def _spelt(self, text: str) -> list[str]:
+        if self._tokenizer.normalizer:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of new words, each standing for itself after a space, or after the line end it begins with.
+    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
+        """The ids of new chunks, kept for later texts; when the cache is full, its newer half goes.
 
-        They are kept for later texts; when the cache is full, its newer half goes.
+        A plain word is never split further, so the library's model gets it directly.
         """
-        known, split, new = self._ids, {}, {}
-        for word in words:
-            if parts := PUNCTUATED.fullmatch(word):
-                split[word] = (parts[1], "\0" + parts[2])
-                new.update(dict.fromkeys(p for p in split[word] if p not in known))
-            else:
-                new[word] = None
-        fresh, new = {}, list(new)
-        for i in range(0, len(new), BATCH_WORDS):
-            part = new[i : i + BATCH_WORDS]
-            chunks = [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in part]
-            fresh.update(zip(part, self._encode(chunks)))
-        for word, parts in split.items():
-            fresh[word] = b"".join(fresh[p] if p in fresh else known[p] for p in parts)
+        known, fresh, tokenize = self._ids, {}, self._tokenizer.model.tokenize
+        plain = [c for c in chunks if self._plain.fullmatch(c)]
+        for chunk, word in zip(plain, "\n".join(plain).translate(self._spelling).split("\n")):
+            fresh[chunk] = array("I", [token.id for token in tokenize(word)]).tobytes()
+        others = [c for c in chunks if c not in fresh]
+        for i in range(0, len(others), BATCH_WORDS):
+            part = others[i : i + BATCH_WORDS]
+            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            fresh.update((chunk, array("I", x.ids).tobytes()) for chunk, x in zip(part, found))
         if len(known) + len(fresh) > CACHED_WORDS:
             for rare in list(islice(known, len(known) // 2, None)):
                 del known[rare]
@@ -67,29 +93,22 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        out, heads, late, missing = [b""] * len(texts), {}, {}, set()
-        get = self._ids.get
-        for i, text in enumerate(texts):
-            if not text:
-                continue
-            if text[0] in " \n" or text[-1] in " \n" or "\0" in text or any(map(text.__contains__, OTHER_SPACE)):
-                whole = SEPARATORS.search(text)
-                out[i] = b"".join(self._encode([text] if whole else CHUNK.findall(text)))
-                continue
-            head, *words = text.replace("\n", " \n").split(" ")
-            heads[i] = head
-            ids = list(map(get, words))
-            if None in ids:
-                late[i] = words, ids
-                missing.update(w for w, known in zip(words, ids) if known is None)
-            else:
-                out[i] = b"".join(ids)
-        fresh = self._learn(list(missing)) if missing else {}
-        for i, (words, ids) in late.items():
-            out[i] = b"".join(fresh[w] if known is None else known for w, known in zip(words, ids))
-        for i, head in zip(heads, self._encode(list(heads.values()))):
-            out[i] = head + out[i]
-        return out
+        _, starts, text = pa.array([t or "" for t in texts], pa.large_string()).buffers()
+        starts = np.frombuffer(starts, np.int64, len(texts) + 1)
+        if not starts[-1]:
+            return [b""] * len(texts)
+        at = chunk_starts(np.frombuffer(text, np.uint8, starts[-1]), starts)
+        ends = pa.py_buffer(np.append(at, starts[-1]))
+        chunks = pa.LargeStringArray.from_buffers(len(at), ends, text).dictionary_encode()
+        words = chunks.dictionary.to_pylist()
+        ids = list(map(self._ids.get, words))
+        if missing := [w for w, known in zip(words, ids) if known is None]:
+            fresh = self._learn(missing)
+            ids = [fresh[w] if known is None else known for w, known in zip(words, ids)]
+        _, ends, joined = pa.array(ids, pa.large_binary()).take(chunks.indices).buffers()
+        bounds = np.frombuffer(ends, np.int64)[np.searchsorted(at, starts)].tolist()
+        joined = memoryview(joined or b"")
+        return [joined[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)
