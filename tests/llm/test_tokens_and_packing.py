@@ -8,6 +8,7 @@ import zlib
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -47,6 +48,13 @@ def test_plain_words_reach_the_model_without_being_split_again(name):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_blocks_keep_every_row_once():
+    texts = [None, "abc", "", "defgh", "i" * 25, None, "é", "j"]
+    batch = pa.record_batch([pa.array(range(8)), pa.array(texts)], ["doc_id", "text"])
+    assert [b.column(0).to_pylist() for b in tokens.blocks(batch, 8)] == [[0, 1, 2, 3], [4], [5, 6, 7]]
+    assert list(tokens.blocks(batch.slice(0, 0))) == []
+
+
 def test_a_full_cache_loses_no_words(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 40)
     whole, encoder = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), ChunkEncoder(tokenizer("byte_bpe_50k.json"))

@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vantage.llm.tokens import encoder
+from vantage.llm.tokens import blocks, encoder
 
-ROWS_AT_ONCE = 1000
 #: Pieces of one length are numbered in this many independent groups.
 SALTS = 64
 #: Rounds of price changes before configurations are used, and before each of the passes that use them.
@@ -52,8 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
+            for batch in blocks(whole):
                 rows = []
                 for doc, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1).to_pylist())):
                     ids += end

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vantage.llm.tokens import encoder
+from vantage.llm.tokens import blocks, encoder
 
-ROWS_AT_ONCE = 1000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -39,8 +38,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4").tobytes()
         for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
+            for batch in blocks(whole):
                 ids = [x + end for x in encoder(tokenizer).encode(batch.column(1).to_pylist())]
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 values = np.frombuffer(b"".join(ids), "<i4")

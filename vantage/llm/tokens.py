@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 
@@ -31,6 +33,18 @@ SIMPLE = 0x530
 #: Chunks kept per process.  When the cache is full the newer half goes, as common words come early.
 CACHED_WORDS = 500_000
 BATCH_WORDS = 20_000
+#: Bytes of text encoded together: many, as each distinct chunk is looked up once, but few enough for a small worker.
+BLOCK = 16 << 20
+
+
+def blocks(batch: pa.RecordBatch, size: int = BLOCK) -> Iterator[pa.RecordBatch]:
+    """``batch(doc_id, text)`` in runs of rows whose texts begin within the same ``size`` bytes."""
+    lengths = pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    number = (np.cumsum(lengths) - lengths) // size
+    ends = [*(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
+    for start, end in zip([0, *ends], ends):
+        if end > start:
+            yield batch.slice(start, end - start)
 
 
 def chunk_starts(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
