@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 from types import SimpleNamespace
 
@@ -55,6 +57,27 @@ def test_blocks_keep_every_row_once():
     assert list(tokens.blocks(batch.slice(0, 0))) == []
 
 
+def test_a_worker_gives_back_what_encoding_took():
+    script = """
+import sys
+import pyarrow as pa
+from vantage.llm import tokens
+
+def held():
+    return int(open("/proc/self/statm").read().split()[1]) * 4096 >> 20
+
+encoder, texts = tokens.encoder(sys.argv[1]), [" ".join(f"word{i % 5000}" for i in range(n, n + 2000)) for n in range(1500)]
+batch = pa.record_batch([pa.array(range(1500)), pa.array(texts)], ["doc_id", "text"])
+encoder.encode(texts[:10])
+before = held()
+for block in tokens.blocks(batch):
+    encoder.encode(block.column(1).to_pylist())
+print(held() - before)
+"""
+    run = [sys.executable, "-c", script, tokenizer("word_bpe_49k.json")]
+    assert int(subprocess.run(run, capture_output=True, text=True, check=True).stdout) < 60
+
+
 def test_a_full_cache_loses_no_words(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 40)
     whole, encoder = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), ChunkEncoder(tokenizer("byte_bpe_50k.json"))

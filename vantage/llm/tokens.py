@@ -8,6 +8,7 @@ together, and a corpus repeats most of its chunks.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from array import array
@@ -37,14 +38,29 @@ BATCH_WORDS = 20_000
 BLOCK = 16 << 20
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Arrow and the C library keep it for later, but a worker process outlives
+    its task and then shares its executor with jobs that need the memory.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU library has it
+        trim(0)
+
+
 def blocks(batch: pa.RecordBatch, size: int = BLOCK) -> Iterator[pa.RecordBatch]:
-    """``batch(doc_id, text)`` in runs of rows whose texts begin within the same ``size`` bytes."""
+    """``batch(doc_id, text)`` in runs of rows whose texts begin within the same ``size`` bytes.
+
+    What a run took is given back before the next one.
+    """
     lengths = pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     number = (np.cumsum(lengths) - lengths) // size
     ends = [*(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
     for start, end in zip([0, *ends], ends):
         if end > start:
             yield batch.slice(start, end - start)
+            release_memory()
 
 
 def chunk_starts(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
